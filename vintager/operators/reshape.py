@@ -64,28 +64,31 @@ def unpivot(df: DataFrame, columns: str, keep: list[str | Column]) -> DataFrame:
     return df.select(*keep, F.inline(F.col(columns)))
 
 
-def fill_down(
+def carry_forward(
     df: DataFrame,
     partition: list[str],
-    order: str,
+    order: list[str],
     value: str,
     out: str,
-    block_rows: int = 16384,
+    block: Column,
+    include_current: bool = True,
 ) -> DataFrame:
-    """Give rows with a NULL ``value`` the nearest non-NULL value above them.
-
-    A two-level prefix scan that never puts a whole partition in one task: rows are
-    cut into blocks of ``block_rows`` consecutive positions; each block's last
-    non-NULL value comes from a grouped max_by; a window over the table of blocks
-    (one row per block, so ``block_rows`` times smaller than the data) carries the
-    latest value into later blocks; a window bounded by one block fills within it.
+    """Give each row the last non-NULL ``value`` at or before it (strictly before
+    when ``include_current`` is false) in ``order`` within ``partition``.
+
+    A two-level prefix scan that never puts a whole partition in one task. ``block``
+    must not decrease along ``order`` (for example ``floor(row_idx / 16384)`` or the
+    day of a timestamp). Each block's last non-NULL value comes from a grouped
+    ``max_by``; a window over the table of blocks (one row per block) carries it into
+    later blocks; a window bounded by one block finishes the scan inside it.
     """
-    df = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_rows)).cast("long"))
+    order_key = F.struct(*[F.col(c) for c in order])
+    df = df.withColumn("_block", block)
     blocks = df.select(*partition, "_block").distinct()
     summary = (
         df.filter(F.col(value).isNotNull())
         .groupBy(*partition, "_block")
-        .agg(F.max_by(F.col(value), F.col(order)).alias("_block_last"))
+        .agg(F.max_by(F.col(value), order_key).alias("_block_last"))
     )
     earlier = Window.partitionBy(*partition).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
@@ -93,8 +96,17 @@ def fill_down(
         .withColumn("_carry", F.last("_block_last", ignorenulls=True).over(earlier))
         .select(*partition, "_block", "_carry")
     )
-    within = Window.partitionBy(*partition, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    upto = 0 if include_current else -1
+    within = (
+        Window.partitionBy(*partition, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    )
     filled = df.join(carry, [*partition, "_block"], "left").withColumn(
         out, F.coalesce(F.last(F.col(value), ignorenulls=True).over(within), F.col("_carry"))
     )
     return filled.drop("_block", "_carry")
+
+
+def fill_down(df: DataFrame, partition: list[str], order: str, value: str, out: str, block_rows: int = 16384):
+    """Blank cells inherit the nearest non-NULL value above them (by row number)."""
+    block = F.floor(F.col(order) / F.lit(block_rows)).cast("long")
+    return carry_forward(df, partition, [order], value, out, block)
