@@ -17,6 +17,9 @@ FILE_ORDER = ["downloaded_at", "fetch_id"]
 CELL_ORDER = ["sheet_idx", "row_idx", "col_idx"]
 
 
+REVISION = "_revision"
+
+
 def latest_by_key(
     rows: DataFrame,
     key: list[str],
@@ -29,15 +32,18 @@ def latest_by_key(
 
     ``first`` maps output names to columns taken from the row first in ``order``
     (for example the fetch that first wrote a key). With ``keep_order`` the winning
-    order columns are kept, so the result can itself be merged again (see upsert).
+    row's order is kept as the struct column ``_revision``, so the result can be
+    merged again (see ``upsert``) or used to break later ties.
     """
-    order_col = F.struct(*[F.col(c) for c in order])
-    kept = list(values) + (list(order) if keep_order else [])
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in kept]), order_col).alias("_last")]
+    order_col = F.struct(*[F.col(c) for c in order]) if REVISION not in rows.columns else F.col(REVISION)
+    kept = list(dict.fromkeys(values))
+    winner = F.struct(*[F.col(c) for c in kept], order_col.alias(REVISION))
+    aggs = [F.max_by(winner, order_col).alias("_last")]
     for name, col in (first or {}).items():
         aggs.append(F.min_by(F.col(col), order_col).alias(name))
     merged = rows.groupBy(*key).agg(*aggs)
-    return merged.select(*key, *[F.col(f"_last.{c}").alias(c) for c in kept], *(first or {}).keys())
+    extra = [F.col(f"_last.{REVISION}").alias(REVISION)] if keep_order else []
+    return merged.select(*key, *[F.col(f"_last.{c}").alias(c) for c in kept], *(first or {}).keys(), *extra)
 
 
 def upsert(
@@ -46,18 +52,18 @@ def upsert(
     key: list[str],
     order: list[str],
     values: list[str],
-    first: dict[str, str] | None = None,
 ) -> DataFrame:
     """Next version of a keyed table: new keys inserted, matched keys replaced, none deleted.
 
-    Both sides carry their revision order, so applying a batch twice, or applying
-    batches out of release order, gives the same table.
+    The current table carries each row's revision (``_revision``); the batch's rows
+    get theirs from ``order``. Applying a batch twice, or batches out of release
+    order, therefore gives the same table.
     """
-    cols = [*key, *values, *order, *((first or {}).values())]
-    union = batch.select(*dict.fromkeys(cols))
+    cols = [*key, *dict.fromkeys(values)]
+    union = batch.select(*cols, F.struct(*[F.col(c) for c in order]).alias(REVISION))
     if current is not None:
-        union = current.select(*dict.fromkeys(cols)).unionByName(union)
-    return latest_by_key(union, key, order, values, first, keep_order=True)
+        union = current.select(*cols, REVISION).unionByName(union)
+    return latest_by_key(union, key, order, values, keep_order=True)
 
 
 def insert_if_absent(current: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:

@@ -105,7 +105,7 @@ def ivi_facts_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return ivi_fact_rows(rows, ledger).select(*FACT_COLUMNS)
 
 
-def ivi_latest_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+def ivi_latest_from(rows: DataFrame, ledger: DataFrame, keep_order: bool = False) -> DataFrame:
     """The current table: per key, the last revision in ledger then cell order."""
     facts = ivi_fact_rows(rows, ledger)
     return latest_by_key(
@@ -114,7 +114,11 @@ def ivi_latest_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
         FILE_ORDER + CELL_ORDER,
         LATEST_VALUES + ["fetch_id"],
         first={"first_fetch_id": "fetch_id"},
-    ).select(*KEY, *LATEST_VALUES, "first_fetch_id", F.col("fetch_id").alias("last_fetch_id"))
+        keep_order=keep_order,
+    ).select(
+        *KEY, *LATEST_VALUES, "first_fetch_id", F.col("fetch_id").alias("last_fetch_id"),
+        *(["_revision"] if keep_order else []),
+    )
 
 
 def ivi_facts(spark: SparkSession, root: str) -> DataFrame:
