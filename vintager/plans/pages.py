@@ -321,3 +321,42 @@ def release_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Release labels of the form 'Released: 11:30am Weekday, D Month YYYY' as UTC instants."""
     d = _decoded(spark, root).filter(F.col("watched") & F.col("release_label").isNotNull())
     return d.select("snapshot_id", "release_label", parse_release_timestamp(F.col("release_label")).alias("released_at"))
+
+
+# The monitoring job: diffs for every successful fetch, then the page state, the check
+# log and the discovered-files catalogue written to a versioned store.
+
+MONITOR_COLUMNS = [
+    "snapshot_id", "page_url", "changed", "new_links", "removed_links", "label_changed", "old_label", "new_label",
+]
+
+
+def monitor_from(decoded: DataFrame) -> DataFrame:
+    """Per successful fetch of a watched page: content change, link diff and label change."""
+    watched = decoded.filter(F.col("watched"))
+    changes = changes_from(watched).select("snapshot_id", "page_url", "changed")
+    links = link_diffs_from(watched).select("snapshot_id", "new_links", "removed_links")
+    labels = label_diffs_from(watched).select("snapshot_id", "label_changed", "old_label", "new_label")
+    return changes.join(links, "snapshot_id").join(labels, "snapshot_id").select(*MONITOR_COLUMNS)
+
+
+def run_monitor(spark: SparkSession, snapshots: DataFrame, watched: DataFrame, store_dir: str, run_id: int) -> DataFrame:
+    from vintager.sinks import tables
+
+    decoded = decoded_snapshots(snapshots, watched).persist()
+    changes = changes_from(decoded)
+    tables.write_version(page_state_from(decoded, changes), store_dir, "page_state", run_id)
+    tables.append_log(check_log_from(snapshots, decoded, changes), store_dir, "page_check_log", run_id)
+    tables.write_version(discovered_files_from(decoded.filter(F.col("watched"))), store_dir, "discovered_files", run_id)
+    path = tables.write_version(monitor_from(decoded), store_dir, "page_changes_report", run_id)
+    decoded.unpersist()
+    return spark.read.parquet(path)
+
+
+def monitor_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Check every fetched page: report changes and write state, check log and discovered files."""
+    from vintager.session import scratch_dir
+
+    return run_monitor(
+        spark, store.page_snapshots(spark, root), store.watched_pages(spark, root), scratch_dir(spark, "monitor"), 1
+    )
