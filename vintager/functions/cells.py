@@ -8,6 +8,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,10 +95,10 @@ def identifier(c: Column, missing: tuple[str, ...] = MISSING_IDENTIFIERS) -> Col
 
     '.' is deliberately not a placeholder for identifiers: it is a valid code.
     """
-    text = cell_text(c)
-    return F.when(
-        text.isNull() | text.isin(*missing) | (F.lower(text) == F.lit("nan")), F.lit("")
-    ).otherwise(text)
+    # One regular expression over one reference to the cell text: the text
+    # expression is large, and repeating it per test bloats generated code.
+    alternatives = "|".join(re.escape(m) for m in missing if m) + "|(?i:nan)"
+    return F.coalesce(F.regexp_replace(cell_text(c), f"^(?:{alternatives})$", ""), F.lit(""))
 
 
 def format_period(c: Column) -> Column:

@@ -46,9 +46,9 @@ def period_to_quarter(period: Column) -> Column:
 
 
 def period_to_month(period: Column) -> Column:
-    """'Jun 2024' or 'June 2024' -> '2024-06'; NULL for anything else."""
+    """'Jun 2024' or 'June 2024' -> '2024-06'; NULL for anything else ('Sept 2024' included)."""
     word, year, two = _tokens(period)
-    month = F.try_element_at(_month_map(MONTHS), F.substring(word, 1, 3))
+    month = F.coalesce(F.try_element_at(_month_map(MONTHS), word), F.try_element_at(_month_map(MONTH_NAMES), word))
     ok = two & year.rlike(r"^[0-9]+$") & month.isNotNull()
     return F.when(ok, F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0")))
 

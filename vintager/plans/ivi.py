@@ -78,7 +78,8 @@ def ivi_fact_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     joined = body.join(sheets, SHEET_KEY)
 
     def ident(pos_col: str):
-        return F.when(F.col(pos_col).isNull(), F.lit("")).otherwise(identifier(cell("cells", F.col(pos_col))))
+        # A NULL position reads a NULL cell, which is the empty identifier.
+        return identifier(cell("cells", F.col(pos_col)))
 
     series = joined.select(
         *SHEET_KEY, "row_idx", "cells", "fetch_id", "downloaded_at", "file_type", "index_type", "geo_type",

@@ -141,7 +141,10 @@ def _observations(df: DataFrame, metric: Column, unit: Column, geo_type: Column,
                   geo_name: Column, period: Column, value: Column, priority: Column | None = None) -> DataFrame:
     """Observation rows, with the revision order (led by ``priority``) kept for key collisions."""
     first = (priority if priority is not None else F.lit(0)).alias("priority")
-    return df.select(
+    # The period is parsed once into its own column and the end date is derived from
+    # that column: inlining the parse into every use would repeat it many times in
+    # one generated method.
+    obs = df.select(
         F.lit(SOURCE_DATASET).alias("source_dataset"),
         F.lit(TOPIC).alias("topic"),
         metric.alias("metric"),
@@ -149,12 +152,12 @@ def _observations(df: DataFrame, metric: Column, unit: Column, geo_type: Column,
         geo_code.alias("geo_code"),
         period.alias("period"),
         geo_name.alias("geo_name"),
-        period_end_date(period).alias("period_date"),
         to_decimal(value).alias("value"),
         unit.alias("unit"),
         F.struct(first, F.col("_revision")).alias("_order"),
         *([F.col("file_type").alias("_tie")] if "file_type" in df.columns else [F.lit("").alias("_tie")]),
     ).filter(F.col("period").isNotNull() & F.col("metric").isNotNull())
+    return obs.withColumn("period_date", period_end_date(F.col("period")))
 
 
 def _one_per_key(obs: DataFrame) -> DataFrame:
