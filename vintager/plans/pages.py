@@ -22,7 +22,10 @@ from vintager.sources.html import page_parts
 
 DOWNLOAD_EXTENSIONS = r"\.(xlsx|xls|csv)$"
 SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
-EMPTY_LINKS = F.array().cast("array<string>")
+
+
+def _empty_links() -> Column:
+    return F.array().cast("array<string>")
 
 
 def fingerprint_text(blocks: Column, page_text: Column) -> Column:
@@ -111,7 +114,7 @@ def changes_from(decoded: DataFrame) -> DataFrame:
 def link_diffs_from(decoded: DataFrame) -> DataFrame:
     d = decoded.select("snapshot_id", "page_url", "fetched_at", "download_links")
     d = previous_in_page(d, "download_links", "previous_links")
-    prev = F.coalesce(F.col("previous_links"), EMPTY_LINKS)
+    prev = F.coalesce(F.col("previous_links"), _empty_links())
     return d.select(
         "snapshot_id",
         "page_url",
