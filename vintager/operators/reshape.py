@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintager.functions.cells import format_period
+from vintager.functions.cells import cell_number, format_period
 
 SHEET_KEY = ["path", "sheet_idx"]
 ROW_KEY = ["path", "sheet_idx", "row_idx"]
@@ -69,6 +69,26 @@ def unpivot(df: DataFrame, columns: str, keep: list[str | Column]) -> DataFrame:
     return df.select(*keep, F.inline(F.col(columns)))
 
 
+def unpivot_values(
+    df: DataFrame, columns: str, keep: list[str | Column], cells: str = "cells", value=cell_number
+) -> DataFrame:
+    """Unpivot period columns into (col_idx, period, value) rows.
+
+    ``columns`` is array<struct<col_idx, period>>; each element gets the ``value`` of
+    the cell at its col_idx before the array is exploded, so the exploded rows never
+    carry the whole cell array (a row of a hundred cells would otherwise be copied
+    into each of its hundred output rows).
+    """
+    picked = F.transform(
+        F.col(columns),
+        lambda p: F.struct(
+            p["col_idx"].alias("col_idx"), p["period"].alias("period"),
+            value(F.get(F.col(cells), p["col_idx"])).alias("value"),
+        ),
+    )
+    return df.select(*[k for k in keep if not (isinstance(k, str) and k in (cells, columns))], F.inline(picked))
+
+
 def carry_forward(
     df: DataFrame,
     partition: list[str],

@@ -21,9 +21,17 @@ def headed_sheets(rows: DataFrame, files: DataFrame, header_row: int) -> DataFra
     return header_cells(rows, header_row).join(files, "path")
 
 
-def body_rows(rows: DataFrame, after_row: int | None = None) -> DataFrame:
-    """Data rows (path, sheet_idx, row_idx, n_cols, cells), copies removed."""
+def body_rows(rows: DataFrame, within: DataFrame, after_row: int | None = None) -> DataFrame:
+    """Data rows (path, sheet_idx, row_idx, n_cols, cells) of the sheets in ``within``, copies removed.
+
+    The rows are first narrowed to those sheets with a semi join (broadcast when the
+    sheet table is small), so the copy-removing shuffle carries one dataset's rows,
+    not the whole table.
+    """
     body = rows
     if after_row is not None:
         body = body.filter(F.col("row_idx") > after_row)
-    return distinct_rows(body.select("path", "sheet_idx", "row_idx", "n_cols", "cells"))
+    body = body.select("path", "sheet_idx", "row_idx", "n_cols", "cells").join(
+        within.select("path", "sheet_idx"), ["path", "sheet_idx"], "left_semi"
+    )
+    return distinct_rows(body)

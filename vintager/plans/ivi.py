@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintager.functions import classify as C
-from vintager.functions.cells import cell, cell_number, identifier
+from vintager.functions.cells import cell, identifier
 from vintager.operators.merge import CELL_ORDER, FILE_ORDER, latest_by_key
-from vintager.operators.reshape import SHEET_KEY, period_columns, unpivot
+from vintager.operators.reshape import SHEET_KEY, period_columns, unpivot_values
 from vintager.plans.common import body_rows, dataset_files, headed_sheets
 from vintager.sources import store
 
@@ -74,7 +74,7 @@ def ivi_sheets(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 def ivi_fact_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Long vacancy facts with the revision-order columns (fetch_id, downloaded_at)."""
     sheets = ivi_sheets(rows, ledger)
-    body = body_rows(rows, after_row=0)
+    body = body_rows(rows, sheets, after_row=0)
     joined = body.join(sheets, SHEET_KEY)
 
     def ident(pos_col: str):
@@ -93,13 +93,12 @@ def ivi_fact_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("anzsco_code")
     )
     series = series.filter(required != "")
-    long = unpivot(
+    return unpivot_values(
         series,
         "period_cols",
-        [*SHEET_KEY, "row_idx", "cells", "fetch_id", "downloaded_at", "file_type", "index_type",
+        [*SHEET_KEY, "row_idx", "fetch_id", "downloaded_at", "file_type", "index_type",
          "anzsco_code", "anzsco_title", "geo_area", "geo_type", "skill_level"],
     )
-    return long.withColumn("value", cell_number(cell("cells", F.col("col_idx")))).drop("cells")
 
 
 def ivi_facts_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
