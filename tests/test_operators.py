@@ -75,6 +75,16 @@ def test_upsert_is_idempotent_and_order_free(spark):
         assert {(r.k, r.value) for r in table.collect()} == expect
 
 
+def test_upsert_keeps_the_first_writer_across_batches(spark):
+    early = spark.createDataFrame([("x", 1, 1.0), ("y", 3, 2.0)], "k string, rev int, value double")
+    late = spark.createDataFrame([("x", 2, 5.0), ("y", 2, 7.0)], "k string, rev int, value double")
+    first = {"first_rev": "rev"}
+    for a, b in ((early, late), (late, early)):
+        table = upsert(upsert(None, a, ["k"], ["rev"], ["value"], first), b, ["k"], ["rev"], ["value"], first)
+        got = {r.k: (r.value, r.first_rev) for r in table.collect()}
+        assert got == {"x": (5.0, 1), "y": (2.0, 2)}
+
+
 def test_global_ordinal_numbers_rows_in_order(spark):
     rng = random.Random(3)
     rows = [(rng.choice("abc"), rng.randint(0, 50), i) for i in range(300)]

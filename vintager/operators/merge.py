@@ -46,24 +46,43 @@ def latest_by_key(
     return merged.select(*key, *[F.col(f"_last.{c}").alias(c) for c in kept], *(first or {}).keys(), *extra)
 
 
+FIRST_REVISION = "_first_revision"
+
+
 def upsert(
     current: DataFrame | None,
     batch: DataFrame,
     key: list[str],
     order: list[str],
     values: list[str],
+    first: dict[str, str] | None = None,
 ) -> DataFrame:
     """Next version of a keyed table: new keys inserted, matched keys replaced, none deleted.
 
     The current table carries each row's revision (``_revision``); the batch's rows
     get theirs from ``order``. Applying a batch twice, or batches out of release
-    order, therefore gives the same table.
+    order, therefore gives the same table. ``first`` maps output names to batch
+    columns kept from the earliest revision that wrote the key (for example the
+    first file that wrote it); their revision is kept as ``_first_revision``.
     """
+    first = first or {}
     cols = [*key, *dict.fromkeys(values)]
-    union = batch.select(*cols, F.struct(*[F.col(c) for c in order]).alias(REVISION))
+    rev = F.struct(*[F.col(c) for c in order])
+    union = batch.select(
+        *cols, rev.alias(REVISION), *[F.col(c).alias(n) for n, c in first.items()], rev.alias(FIRST_REVISION)
+    )
     if current is not None:
-        union = current.select(*cols, REVISION).unionByName(union)
-    return latest_by_key(union, key, order, values, keep_order=True)
+        union = current.select(*cols, REVISION, *first, FIRST_REVISION).unionByName(union)
+    last = F.max_by(F.struct(*[F.col(c) for c in cols if c not in key], F.col(REVISION)), F.col(REVISION))
+    earliest = F.min_by(F.struct(*[F.col(n) for n in first], F.col(FIRST_REVISION)), F.col(FIRST_REVISION))
+    merged = union.groupBy(*key).agg(last.alias("_last"), earliest.alias("_first"))
+    return merged.select(
+        *key,
+        *[F.col(f"_last.{c}").alias(c) for c in cols if c not in key],
+        *[F.col(f"_first.{n}").alias(n) for n in first],
+        F.col(f"_last.{REVISION}").alias(REVISION),
+        F.col(f"_first.{FIRST_REVISION}").alias(FIRST_REVISION),
+    )
 
 
 def insert_if_absent(current: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:

@@ -38,6 +38,7 @@ class FactTable:
     key: list[str]
     values: list[str]
     order: list[str]
+    first: tuple[tuple[str, str], ...] = ()
 
 
 def _union(*frames: DataFrame) -> DataFrame:
@@ -48,7 +49,10 @@ def _union(*frames: DataFrame) -> DataFrame:
 
 
 FACT_TABLES = {
-    "ivi": FactTable("ivi_latest", ivi.ivi_fact_rows, ivi.KEY, ivi.LATEST_VALUES, FILE_ORDER + CELL_ORDER),
+    "ivi": FactTable(
+        "ivi_latest", ivi.ivi_fact_rows, ivi.KEY, ivi.LATEST_VALUES, FILE_ORDER + CELL_ORDER,
+        first=(("first_fetch_id", "fetch_id"),),
+    ),
     "salm": FactTable(
         "salm_latest",
         lambda r, l: _union(salm.smoothed_fact_rows(r, l), salm.unsmoothed_fact_rows(r, l)),
@@ -138,7 +142,7 @@ def ingest(
     for name, spec in FACT_TABLES.items():
         current = tables.read_latest(spark, store_dir, spec.table)
         batch = facts[name].withColumn("last_fetch_id", F.col("fetch_id"))
-        merged = upsert(current, batch, spec.key, spec.order, [*spec.values, "last_fetch_id"])
+        merged = upsert(current, batch, spec.key, spec.order, [*spec.values, "last_fetch_id"], dict(spec.first))
         if current is not None:
             merged = merged.select(*current.columns)
         tables.write_version(merged, store_dir, spec.table, run_id)
