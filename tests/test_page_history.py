@@ -138,3 +138,40 @@ def test_calendar_fold_and_due_ranking(spark, replay):
     got = {x.dataset: (x.site, x.data_period, x.release_date_parsed)
            for x in calendar.first_due_per_dataset(spark, r["root"]).collect()}
     assert got == first
+
+
+def test_catalogue_listings_and_unified_calendar(spark, replay):
+    r = replay
+    root = r["root"]
+    discovered = pages.discovered_files(spark, root).collect()
+    seeds = store.seed_files(spark, root).collect()
+    seed_urls = {s.url for s in seeds}
+    expect = {s.url: (s.site, s.dataset, s.filename, s.description, "seed") for s in seeds}
+    for d in discovered:
+        if d.parser_key and d.url not in seed_urls:
+            expect[d.url] = (d.site, d.dataset, d.filename, "Auto-discovered", "discovered")
+    got = {x.url: (x.site, x.dataset, x.filename, x.description, x.origin)
+           for x in calendar.file_catalog(spark, root).collect()}
+    assert got == expect
+
+    active = sorted((d.dataset, d.filename, d.url) for d in discovered if d.removed_at is None)
+    got = {x.url: (x.ordinal, x.dataset, x.filename) for x in calendar.active_files(spark, root).collect()}
+    assert got == {u: (i, ds, fn) for i, (ds, fn, u) in enumerate(active, start=1)}
+
+    state = sorted((s.site, s.dataset, s.page_url, s.last_checked_at) for s in pages.page_state(spark, root).collect())
+    got = {x.page_url: (x.ordinal, x.last_checked_at) for x in calendar.page_status(spark, root).collect()}
+    assert got == {p: (i, t) for i, (_, _, p, t) in enumerate(state, start=1)}
+
+    cal = [c for c in pages.publication_calendar(spark, root).collect() if c.release_date_parsed is not None]
+    first: dict[tuple, object] = {}
+    for c in sorted(cal, key=lambda c: (c.scraped_at, c.site)):
+        first.setdefault((c.dataset, c.data_period, c.source_url), c)
+    expect = {
+        k: ({"jsa": "JSA", "dewr": "DEWR"}.get(c.site, "JSA"),
+            dt.datetime.combine(c.release_date_parsed, dt.time()), c.data_period)
+        for k, c in first.items()
+    }
+    got = {(x.title, x.subtitle, x.hyperlink): (x.publisher_short_name, x.publication_datetime_utc,
+                                                 x.reference_period_text)
+           for x in calendar.conform_calendar(spark, root).collect()}
+    assert got == expect
