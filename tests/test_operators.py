@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vintager.functions.cells import cell_code, format_period, identifier
 from vintager.functions.periods import period_end_date, period_to_month, period_to_quarter
+from vintager.functions.urls import has_scheme_and_host
 from vintager.operators.merge import latest_by_key, upsert
 from vintager.operators.rank import global_ordinal
 from vintager.operators.reshape import carry_forward, fill_down
@@ -145,3 +146,19 @@ def test_period_codes(spark):
     assert by["2024"][0] is None and by["Q1 2024"][0] is None
     assert by[" Sep  2023 "][0] == "2023-09"
     assert by[None] == (None, None, None)
+
+
+def test_url_validity_needs_a_scheme_and_a_host(spark):
+    # Made-up URLs covering the edge cases of the rule.
+    cases = {
+        "https://example.org/files/a b.xlsx": True,
+        "ftp://host": True,
+        "https://": False,
+        "http:///no-host.xlsx": False,
+        "www.example.org/x.xlsx": False,
+        "/root/relative.xlsx": False,
+        "mailto:someone@example.org": False,
+    }
+    df = spark.createDataFrame([(u,) for u in cases], "url string")
+    got = {r.url: r.valid for r in df.select("url", has_scheme_and_host(F.col("url")).alias("valid")).collect()}
+    assert got == cases
