@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
-from vintager.plans import files, ingest, ivi, lft, projections, rlmi, salm, tnv
+from vintager.plans import calendar, files, ingest, ivi, lft, pages, projections, rlmi, salm, tnv
 from vintager.sinks import tables
 from vintager.sources import store
 
@@ -52,3 +53,27 @@ def test_replaying_every_file_changes_no_current_table(spark, data_dir):
         assert version == 2
         again = sorted(map(tuple, tables.read_latest(spark, store_dir, spec.table).collect()), key=repr)
         assert again == first[spec.table], spec.table
+
+
+def test_due_release_load_marks_the_first_due_release_of_loaded_datasets(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    as_of = dt.date(2026, 6, 30)
+    decoded = {r.path for r in store.sheet_rows(spark, root).select("path").distinct().collect()}
+    loaded = {
+        f.dataset for f in store.file_ledger(spark, root).filter("path IS NOT NULL").collect()
+        if f.downloaded_at.date() <= as_of and f.path in decoded
+    }
+    firsts = {(f.dataset, f.data_period) for f in calendar.first_due_per_dataset(spark, root).collect()
+              if f.dataset in loaded}
+    stamp = dt.datetime(2026, 6, 30)
+    expect = {
+        (c.dataset, c.site, c.data_period): ((stamp, 0) if (c.dataset, c.data_period) in firsts else (None, None))
+        for c in pages.publication_calendar(spark, root).collect()
+    }
+    marked = {(r.dataset, r.site, r.data_period): (r.processed_at, r.scrape_run_id)
+              for r in calendar.mark_releases_processed(spark, root).collect()}
+    assert marked == expect
+    assert any(v[0] is not None for v in expect.values())
+    loaded_due = {(r.dataset, r.site, r.data_period): (r.processed_at, r.scrape_run_id)
+                  for r in ingest.ingest_due_releases(spark, root).collect()}
+    assert loaded_due == expect
