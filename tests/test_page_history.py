@@ -175,3 +175,43 @@ def test_catalogue_listings_and_unified_calendar(spark, replay):
                                                  x.reference_period_text)
            for x in calendar.conform_calendar(spark, root).collect()}
     assert got == expect
+
+
+def _released_at(label: str | None):
+    """'Released: 11:30am Monday, 2 March 2026' in Sydney local time, as a naive UTC datetime."""
+    import re
+    from zoneinfo import ZoneInfo
+
+    if label is None:
+        return None
+    m = re.fullmatch(r"Released: (\d{1,2}):(\d{2})(am|pm) [A-Za-z]+, (\d{1,2}) ([A-Za-z]+) (\d{4})", label)
+    if not m:
+        return None
+    hour, minute, half, day, month, year = m.groups()
+    try:
+        local = dt.datetime.strptime(f"{day} {month} {year} {hour}:{minute}{half}", "%d %B %Y %I:%M%p")
+    except ValueError:
+        return None
+    aware = local.replace(tzinfo=ZoneInfo("Australia/Sydney"))
+    return aware.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_release_timestamps_and_check_log(spark, replay):
+    r = replay
+    labelled = {sid: lab for sid, lab in r["labels"].items() if lab is not None}
+    got = {x.snapshot_id: (x.release_label, x.released_at)
+           for x in pages.release_timestamps(spark, r["root"]).collect()}
+    assert got == {sid: (lab, _released_at(lab)) for sid, lab in labelled.items()}
+    assert any(v[1] is not None for v in got.values())
+
+    changes = _by_id(pages.page_changes(spark, r["root"]), "content_hash", "changed")
+    expect = {}
+    for sid, s in r["snaps"].items():
+        if s.http_status == 200:
+            h, changed = changes.get(sid, (None, None))
+            expect[sid] = (s.fetched_at, h, changed, len(r["links"][sid]), None)
+        else:
+            expect[sid] = (s.fetched_at, None, False, 0, f"HTTP {s.http_status}")
+    got = {x.snapshot_id: (x.checked_at, x.content_hash, x.changed, x.download_links_found, x.error)
+           for x in pages.page_check_log(spark, r["root"]).collect()}
+    assert got == expect
