@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vintager.functions.cells import cell_code, format_period, identifier
 from vintager.functions.periods import period_end_date, period_to_month, period_to_quarter
-from vintager.functions.urls import has_scheme_and_host
+from vintager.functions.urls import has_scheme_and_host, resolve_url, url_filename, url_month, url_version
 from vintager.operators.merge import latest_by_key, upsert
 from vintager.operators.rank import global_ordinal
 from vintager.operators.reshape import carry_forward, fill_down
@@ -162,3 +162,28 @@ def test_url_validity_needs_a_scheme_and_a_host(spark):
     df = spark.createDataFrame([(u,) for u in cases], "url string")
     got = {r.url: r.valid for r in df.select("url", has_scheme_and_host(F.col("url")).alias("valid")).collect()}
     assert got == cases
+
+
+def test_url_parts_and_stamps(spark):
+    # Made-up URLs: a query, a fragment, an encoded space, a version suffix and a dated upload folder.
+    rows = [
+        ("https://example.org/sites/default/files/2025-03/ivi_data-0002.xlsx?v=2#top",
+         "https://example.org/labour/page"),
+        ("/files/SALM%20Smoothed%20SA2.xlsx", "https://example.org/labour/page"),
+        ("https://other.org/plain.csv", "https://example.org/x"),
+    ]
+    df = spark.createDataFrame(rows, "href string, page string")
+    out = df.select(
+        resolve_url(F.col("page"), F.col("href")).alias("url"),
+    ).select(
+        "url",
+        url_filename(F.col("url")).alias("name"),
+        url_version(F.col("url")).alias("version"),
+        url_month(F.col("url")).alias("month"),
+    ).collect()
+    got = {r.name: (r.url, r.version, r.month) for r in out}
+    first = got["ivi_data-0002.xlsx"]
+    assert first[0].startswith("https://example.org/sites/") and first[1] == "0002"
+    assert first[2] == dt.date(2025, 3, 1)
+    assert got["SALM%20Smoothed%20SA2.xlsx"] == ("https://example.org/files/SALM%20Smoothed%20SA2.xlsx", None, None)
+    assert got["plain.csv"] == ("https://other.org/plain.csv", None, None)
