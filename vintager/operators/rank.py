@@ -10,11 +10,18 @@ def global_ordinal(df: DataFrame, order: list[Column | str], name: str) -> DataF
     """Add ``name``: the 1-based position of each row in ``order``.
 
     The table is range-partitioned by the sort; each partition numbers its own rows
-    and adds the number of rows in all earlier partitions, taken from a table of
-    per-partition counts (one row per partition). ``order`` should be a total order.
+    in sort order and adds the number of rows in all earlier partitions, taken from a
+    table of per-partition counts (one row per partition). ``order`` should be a
+    total order.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    sorted_df = df.orderBy(*cols).withColumn("_part", F.spark_partition_id())
+    # Right after the range sort each partition holds its rows in order, so the row's
+    # position in its partition is the low part of monotonically_increasing_id (the
+    # partition index sits in the bits from 33 up); no second shuffle is needed.
+    part = F.spark_partition_id()
+    sorted_df = df.orderBy(*cols).withColumns(
+        {"_part": part, "_local": F.monotonically_increasing_id() - part.cast("long") * F.lit(1 << 33) + F.lit(1)}
+    )
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -22,8 +29,8 @@ def global_ordinal(df: DataFrame, order: list[Column | str], name: str) -> DataF
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     ).select("_part", "_offset")
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*cols))
-    numbered = sorted_df.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+    # One row per partition of the sort: a small, bounded side.
+    numbered = sorted_df.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_part", "_local", "_offset"
     )
