@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import lines, packing, simhash
+from vintager.llm import language, lines, packing, simhash, toxicity
 
 
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _remainder(parts: int) -> Column:
+    """Which of some equal parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def packed_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every document packed into windows of up to 1,024 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack_documents(_table(spark, store_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
@@ -37,3 +42,19 @@ def near_duplicate_texts(spark: SparkSession, store_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents hold."""
     return lines.without_repeated_lines(_table(spark, store_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The language of every document; one document in five is held out of training."""
+    docs = _table(spark, store_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", _remainder(5) == 0)
+    model = language.learn_languages(docs.filter("not held_out"))
+    return language.with_language(docs.drop("lang"), model).drop("text")
+
+
+def scored_toxicity(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How likely every document is toxic; one labelled document in three is held out of training."""
+    docs, labels = (_table(spark, store_dir, name) for name in ("documents", "labels"))
+    machine = toxicity.learn_toxicity(docs, labels.filter(_remainder(3) != 1))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text", (_remainder(3) == 1).alias("held_out")), machine)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
