@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import language, lines, packing, simhash, toxicity
+from vintager.llm import language, lines, packing, pii, simhash, toxicity
 
 
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,22 @@ def scored_toxicity(spark: SparkSession, store_dir: str) -> DataFrame:
     machine = toxicity.learn_toxicity(docs, labels.filter(_remainder(3) != 1))
     scored = toxicity.with_toxicity(docs.select("doc_id", "text", (_remainder(3) == 1).alias("held_out")), machine)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Where personal data stands in every document, and how much of each kind.
+
+    ``base_sha256`` is a checksum of the fixed-format spans alone.
+    """
+    docs = _table(spark, store_dir, "documents").select("doc_id", "text")
+    found = pii.with_personal_data(docs, pii.learn_spans(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.expr(f"cast(size(filter(personal, s -> s.kind = '{k}')) as long) AS n_{k}") for k in pii.KINDS]
+    fixed = F.filter("personal", lambda s: s["kind"].isin(*pii.KINDS))
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("personal")).alias("spans"),
+    )
