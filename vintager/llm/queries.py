@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import language, lines, packing, pii, simhash, toxicity
+from vintager.llm import language, lines, packing, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def personal_data(spark: SparkSession, store_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
         listed(F.col("personal")).alias("spans"),
     )
+
+
+def scored_quality(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How likely every document is worth training on, and whether it is kept."""
+    docs = _table(spark, store_dir, "documents").select("doc_id", "text")
+    return quality.with_quality(docs, quality.learn_quality(docs)).drop("text")
