@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import language, lines, packing, pii, quality, simhash, toxicity
+from vintager.llm import language, lines, neighbours, packing, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def scored_quality(spark: SparkSession, store_dir: str) -> DataFrame:
     """How likely every document is worth training on, and whether it is kept."""
     docs = _table(spark, store_dir, "documents").select("doc_id", "text")
     return quality.with_quality(docs, quality.learn_quality(docs)).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    rows = _table(spark, store_dir, "embeddings")
+    return neighbours.nearest_vectors(rows, rows.filter("vec_id % 20 = 0"), k=20)
