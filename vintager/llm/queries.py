@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import language, lines, neighbours, packing, pii, quality, simhash, toxicity
+from vintager.llm import embedding_dedup, language, lines, neighbours, packing, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def nearest_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every twentieth one."""
     rows = _table(spark, store_dir, "embeddings")
     return neighbours.nearest_vectors(rows, rows.filter("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of at least 0.98."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, store_dir, "embeddings"), least=0.98)
