@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import embedding_dedup, language, lines, neighbours, packing, pii, quality, simhash, toxicity
+from vintager.llm import embedding_dedup, language, lines, neighbours, packing, pieces, pii, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,11 @@ def nearest_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
     """Links and groups of embeddings with equal labels and a cosine of at least 0.98."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, store_dir, "embeddings"), least=0.98)
+
+
+def encoded_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    model, docs = _vocabulary("piece_bpe_32k.model"), _table(spark, store_dir, "documents").select("doc_id", "text")
+    decoded = pieces.with_text(pieces.with_pieces(docs, model), model, text="decoded")
+    same = F.coalesce(F.col("decoded") == F.coalesce("text", F.lit("")), F.lit(False))
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("restored"))
