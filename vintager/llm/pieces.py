@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -43,11 +44,15 @@ class Vocabulary:
             i: model.id_to_piece(i) for i in every
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
         }
-        self.ids = {piece: i for i, piece in self.text_of.items()}
         self.scores = {piece: model.get_score(i) for i, piece in self.text_of.items()}
-        self.longest = max(map(len, self.ids))
         self._plain = self.text_of | {i: b.decode() for i, b in self.byte_of.items() if b < b"\x80"}
-        self._apart: dict[tuple[str, str], bool] = {}
+        self.ids = {piece: i for i, piece in self.text_of.items()}
+        # How long the pieces with the same last two characters are, the longest first.
+        ends: dict[str, set[int]] = defaultdict(set)
+        for piece in self.ids:
+            ends[piece[-2:]] |= {len(piece), 1}
+        self.sizes_by_end = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
+        self._apart: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours, the best-scored piece first and the leftmost of equals, until none is left to join."""
@@ -63,51 +68,63 @@ class Vocabulary:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def apart(self, left: str, right: str) -> bool:
-        """Whether merging leaves just these two pieces of their joint text."""
-        key = (left, right)
-        known = self._apart.get(key)
-        if known is None:
-            if len(self._apart) > 2_000_000:
-                self._apart.clear()
-            known = self._apart[key] = self.merged(left + right) == ([left, right] if left else [right])
-        return known
+    def apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves just these two pieces of their joint text; no ``left`` for less than 0."""
+        joint = self.merged(self.text_of.get(left, "") + self.text_of[right])
+        return len(joint) == 1 + (left >= 0) and joint[-1] == self.text_of[right]
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct word."""
-        found, last, before = {}, [""], ""
-        ids, longest, apart = self.ids, self.longest, self.apart
+        known = self._apart
+        if len(known) > 500_000:
+            known.clear()
+        ids, sizes_by_end = self.ids, self.sizes_by_end
+        # For each prefix of the word: the last piece of its encoding (-1 if it is no piece) and its length.
+        found, last, sizes, before = {}, [-1], [0], ""
         for word in sorted(set(words)):
-            shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1 :]
+            shared = 0
+            for a, b in zip(before, word, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1 :], sizes[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in ids and apart(last[start], piece):
-                        break
-                else:
-                    piece = word[end - 1]  # unknown, so it stays alone
+                for size in sizes_by_end.get(word[end - 2 : end] if end > 1 else word[0], (1,)):
+                    if size <= end and (piece := ids.get(word[end - size : end])) is not None:
+                        pair = last[end - size] * 65_536 + piece
+                        if (stay := known.get(pair)) is None:
+                            stay = known[pair] = self.apart(last[end - size], piece)
+                        if stay:
+                            break
+                else:  # a character that is in no piece stays alone
+                    piece, size = -1, 1
                 last.append(piece)
-            parts, end = [], len(word)
+                sizes.append(size)
+            encoded, end = [], len(word)
             while end:
-                parts.append(last[end])
-                end -= len(last[end])
-            found[word] = [i for part in reversed(parts) for i in self.ids_of(part)]
+                if (piece := last[end]) >= 0:
+                    encoded.append(piece)
+                else:
+                    encoded += [self.bytes[b] for b in reversed(word[end - 1].encode("utf-8", "surrogatepass"))]
+                end -= sizes[end]
+            encoded.reverse()
+            found[word] = encoded
             before = word
         return found
 
-    def ids_of(self, piece: str) -> list[int]:
-        known = self.ids.get(piece)
-        return [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
-
     def encode(self, texts: Iterable[str], known: dict[str, list[int]]) -> Iterator[list[int]]:
-        """The ids of each text. ``known`` keeps words from batch to batch; it is emptied when it grows large."""
-        if len(known) > 1_000_000:
+        """The ids of each text. ``known`` keeps words that recur from batch to batch."""
+        if len(known) > 300_000:
             known.clear()
         split = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        known.update(self.encode_words(set(chain.from_iterable(split)).difference(known)))
+        counts = Counter(chain.from_iterable(split))
+        fresh = self.encode_words(counts.keys() - known.keys())
+        known.update(fresh)
         for words in split:
             yield list(chain.from_iterable(map(known.__getitem__, words)))
+        for word in fresh:
+            if counts[word] == 1:
+                del known[word]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids. Broken byte sequences become U+FFFD, unknown and control ids nothing."""
@@ -143,7 +160,7 @@ def with_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary, known = _loaded(name), {}
         for texts in batches:
-            ids = [np.array(i, np.int32) for part in chunks(texts, 8_000_000) for i in vocabulary.encode(part, known)]
+            ids = [np.array(i, np.int32) for part in chunks(texts, 4_000_000) for i in vocabulary.encode(part, known)]
             yield pd.Series(ids, dtype=object)
 
     return docs.withColumn("pieces", encode(F.col(text)))
