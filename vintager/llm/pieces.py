@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -47,11 +47,12 @@ class Vocabulary:
         self.scores = {piece: model.get_score(i) for i, piece in self.text_of.items()}
         self._plain = self.text_of | {i: b.decode() for i, b in self.byte_of.items() if b < b"\x80"}
         self.ids = {piece: i for i, piece in self.text_of.items()}
-        # How long the pieces with the same last two characters are, the longest first.
+        # How long the pieces are that a text with these last three characters may end in, the longest first.
         ends: dict[str, set[int]] = defaultdict(set)
         for piece in self.ids:
-            ends[piece[-2:]] |= {len(piece), 1}
+            ends[piece[-3:]] |= {len(piece), *(n for n in (1, 2) if piece[-3:][-n:] in self.ids)}
         self.sizes_by_end = {end: sorted(sizes, reverse=True) for end, sizes in ends.items()}
+        self.raw = [i.to_bytes(4, "little") for i in every]
         self._apart: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -73,12 +74,12 @@ class Vocabulary:
         joint = self.merged(self.text_of.get(left, "") + self.text_of[right])
         return len(joint) == 1 + (left >= 0) and joint[-1] == self.text_of[right]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The ids of each distinct word."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each distinct word, as little-endian 32-bit integers."""
         known = self._apart
         if len(known) > 500_000:
             known.clear()
-        ids, sizes_by_end = self.ids, self.sizes_by_end
+        ids, sizes_by_end, raw = self.ids, self.sizes_by_end, self.raw
         # For each prefix of the word: the last piece of its encoding (-1 if it is no piece) and its length.
         found, last, sizes, before = {}, [-1], [0], ""
         for word in sorted(set(words)):
@@ -89,7 +90,8 @@ class Vocabulary:
                 shared += 1
             del last[shared + 1 :], sizes[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in sizes_by_end.get(word[end - 2 : end] if end > 1 else word[0], (1,)):
+                near = sizes_by_end.get(word[max(0, end - 3) : end]) or sizes_by_end.get(word[max(0, end - 2) : end], (1,))
+                for size in near:
                     if size <= end and (piece := ids.get(word[end - size : end])) is not None:
                         pair = last[end - size] * 65_536 + piece
                         if (stay := known.get(pair)) is None:
@@ -103,28 +105,23 @@ class Vocabulary:
             encoded, end = [], len(word)
             while end:
                 if (piece := last[end]) >= 0:
-                    encoded.append(piece)
+                    encoded.append(raw[piece])
                 else:
-                    encoded += [self.bytes[b] for b in reversed(word[end - 1].encode("utf-8", "surrogatepass"))]
+                    encoded += [raw[self.bytes[b]] for b in reversed(word[end - 1].encode("utf-8", "surrogatepass"))]
                 end -= sizes[end]
             encoded.reverse()
-            found[word] = encoded
+            found[word] = b"".join(encoded)
             before = word
         return found
 
-    def encode(self, texts: Iterable[str], known: dict[str, list[int]]) -> Iterator[list[int]]:
-        """The ids of each text. ``known`` keeps words that recur from batch to batch."""
-        if len(known) > 300_000:
+    def encode(self, texts: Iterable[str], known: dict[str, bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text. ``known`` keeps words from batch to batch; it is emptied when it grows large."""
+        if len(known) > 500_000:
             known.clear()
         split = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        counts = Counter(chain.from_iterable(split))
-        fresh = self.encode_words(counts.keys() - known.keys())
-        known.update(fresh)
+        known.update(self.encode_words(set(chain.from_iterable(split)).difference(known)))
         for words in split:
-            yield list(chain.from_iterable(map(known.__getitem__, words)))
-        for word in fresh:
-            if counts[word] == 1:
-                del known[word]
+            yield np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of some ids. Broken byte sequences become U+FFFD, unknown and control ids nothing."""
@@ -160,8 +157,8 @@ def with_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary, known = _loaded(name), {}
         for texts in batches:
-            ids = [np.array(i, np.int32) for part in chunks(texts, 4_000_000) for i in vocabulary.encode(part, known)]
-            yield pd.Series(ids, dtype=object)
+            parts = chunks(texts, 4_000_000)
+            yield pd.Series([ids for part in parts for ids in vocabulary.encode(part, known)], dtype=object)
 
     return docs.withColumn("pieces", encode(F.col(text)))
 
