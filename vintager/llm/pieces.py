@@ -116,7 +116,7 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str], known: dict[str, bytes]) -> Iterator[np.ndarray]:
         """The ids of each text. ``known`` keeps words from batch to batch; it is emptied when it grows large."""
-        if len(known) > 500_000:
+        if len(known) > 300_000:
             known.clear()
         split = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         known.update(self.encode_words(set(chain.from_iterable(split)).difference(known)))
@@ -145,22 +145,28 @@ def _loaded(name: str) -> Vocabulary:
 
 
 def with_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``pieces``, the ids of each whole text under the SentencePiece ``model`` file.
+    """``docs`` with ``pieces``, the ids of each whole text, and ``restored``, whether they decode to it.
 
-    The model is a byte-pair one with byte fallback and without normalisation. Null and
-    empty texts have no ids. A column ``pieces`` is replaced.
+    ``model`` is the file of a byte-pair SentencePiece model with byte fallback and without
+    normalisation. Null and empty texts have no ids and count as restored; a text that holds
+    the mark character itself gets it back as a space. Columns of the two names are replaced.
     """
     name = os.path.basename(model)
     docs.sparkSession.sparkContext.addFile(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary, known = _loaded(name), {}
         for texts in batches:
-            parts = chunks(texts, 4_000_000)
-            yield pd.Series([ids for part in parts for ids in vocabulary.encode(part, known)], dtype=object)
-
-    return docs.withColumn("pieces", encode(F.col(text)))
+            ids, same = [], []
+            for part in chunks(texts, 1_000_000):
+                for whole, own in zip(part, vocabulary.encode(part, known), strict=True):
+                    ids.append(own)
+                    same.append(vocabulary.decode(own.tolist()) == whole)
+            yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
+
+    found = docs.withColumn("_encoded", encode(F.col(text)))
+    return found.withColumns({c: F.col(f"_encoded.{c}") for c in ("pieces", "restored")}).drop("_encoded")
 
 
 def with_text(encoded: DataFrame, model: str, pieces: str = "pieces", text: str = "text") -> DataFrame:

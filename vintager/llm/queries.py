@@ -98,7 +98,6 @@ def near_duplicate_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
-    model, docs = _vocabulary("piece_bpe_32k.model"), _table(spark, store_dir, "documents").select("doc_id", "text")
-    decoded = pieces.with_text(pieces.with_pieces(docs, model), model, text="decoded")
-    same = F.coalesce(F.col("decoded") == F.coalesce("text", F.lit("")), F.lit(False))
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("restored"))
+    docs = _table(spark, store_dir, "documents").select("doc_id", "text")
+    encoded = pieces.with_pieces(docs, _vocabulary("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")
