@@ -30,8 +30,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, store_dir: str)
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicate_texts(docs, shingle=3, distance=3).filter("doc_id = component_id").select("doc_id")
-    return docs.join(stored(groups, "kept_documents"), "doc_id", "left_semi")
+    groups = simhash.near_duplicate_texts(docs, shingle=3, distance=3)
+    others = stored(groups.filter("doc_id <> component_id").select("doc_id"), "near_duplicates")
+    return docs.join(others, "doc_id", "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, store_dir: str) -> DataFrame:
