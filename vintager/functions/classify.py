@@ -63,21 +63,19 @@ def ivi_geo_type(file_type: Column) -> Column:
     )
 
 
+# Names of the vacancy-index sheets whose index type is the name itself.
+IVI_SHEET_NAMES = [
+    "seasonally adjusted", "seasonally adjusted index", "trend", "trend index", "averaged", "indexed",
+    "jsa remoteness", "jsa northern australia",
+]
+
+
 def ivi_index_type(sheet_name: Column) -> Column:
     """Index type of a vacancy-index sheet; '' for notes, concordance and unknown sheets."""
-    n = F.lower(strip(sheet_name))
-    rules = [
-        (n.rlike(r"^seasonally\s+adjusted$"), "seasonally_adjusted"),
-        (n.rlike(r"^seasonally\s+adjusted\s+index$"), "seasonally_adjusted_index"),
-        (n.rlike(r"^trend$"), "trend"),
-        (n.rlike(r"^trend\s+index$"), "trend_index"),
-        (n.rlike(r"^averaged$"), "averaged"),
-        (n.rlike(r"^indexed$"), "indexed"),
-        (n.rlike(r"^jsa\s+remoteness$"), "jsa_remoteness"),
-        (n.rlike(r"^jsa\s+northern\s+australia$"), "jsa_northern_australia"),
-        (n.rlike(r"4\s*digit\s*3\s*month\s*average"), "three_month_average"),
-    ]
-    return _first(rules)
+    name = F.lower(strip(sheet_name))
+    average = F.replace(name, F.lit(" "), F.lit("")).contains("4digit3monthaverage")
+    own_name = F.replace(name, F.lit(" "), F.lit("_"))
+    return F.when(name.isin(IVI_SHEET_NAMES), own_name).when(average, F.lit("three_month_average")).otherwise(F.lit(""))
 
 
 def salm_geo_type(name: Column) -> Column:
@@ -86,16 +84,22 @@ def salm_geo_type(name: Column) -> Column:
 
 
 def salm_measure(name: Column) -> Column:
-    """Measure of a small-area sheet from its name; '' when not recognised."""
-    n = F.lower(name)
-    geo_first = n.rlike(r"\b(sa2|lga)\b.*\b(unemployment|unemployed)\b")
-    rules = [
-        (n.rlike(r"unemployment\s+rates?\b"), "unemployment_rate"),
-        (n.contains("labour force"), "labour_force"),
-        (n.rlike(r"unemployed\s+persons?\b"), "unemployed_persons"),
-        (geo_first, "unemployed_persons"),
-    ]
-    return _first(rules)
+    """Measure of a small-area sheet from its name; '' when not recognised.
+
+    Unemployment alone means persons if it stands after the geography, as in 'SA2 unemployment'.
+    """
+    words = F.split(F.lower(name), "[^a-z0-9_]+")
+    phrase = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    area = F.greatest(F.array_position(words, "sa2"), F.array_position(words, "lga")).cast("int")
+    later = F.slice(words, F.greatest(area, F.lit(1)), F.size(words))
+    jobless = F.array(F.lit("unemployment"), F.lit("unemployed"))
+    persons = phrase.contains(" unemployed person") | ((area > 0) & F.arrays_overlap(later, jobless))
+    return (
+        F.when(phrase.contains("unemployment rate"), F.lit("unemployment_rate"))
+        .when(phrase.contains("labour force"), F.lit("labour_force"))
+        .when(persons, F.lit("unemployed_persons"))
+        .otherwise(F.lit(""))
+    )
 
 
 def salm_smoothed(name: Column) -> Column:

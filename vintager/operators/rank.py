@@ -5,32 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintager.session import scratch_dir
+
 
 def global_ordinal(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``.
+    """Add ``name``: the 1-based position of each row in ``order``, which should be a total order.
 
-    The table is range-partitioned by the sort; each partition numbers its own rows
-    in sort order and adds the number of rows in all earlier partitions, taken from a
-    table of per-partition counts (one row per partition). ``order`` should be a
-    total order.
+    The table is sorted once, and each partition numbers its own rows. The sorted rows are
+    written under the checkpoint folder, so that the number of rows in earlier partitions,
+    which is added to every position, is counted over the same partitions that the rows came from.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # Right after the range sort each partition holds its rows in order, so the row's
-    # position in its partition is the low part of monotonically_increasing_id (the
-    # partition index sits in the bits from 33 up); no second shuffle is needed.
-    part = F.spark_partition_id()
-    sorted_df = df.orderBy(*cols).withColumns(
-        {"_part": part, "_local": F.monotonically_increasing_id() - part.cast("long") * F.lit(1 << 33) + F.lit(1)}
-    )
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    # One row per partition of the sort: a small, bounded side.
-    numbered = sorted_df.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_part", "_local", "_offset"
-    )
+    # Partition and position in it, as the sort left them: the high and low part of the id.
+    place = F.monotonically_increasing_id()
+    path = f"{scratch_dir(df.sparkSession, 'ordinals')}/rows"
+    df.orderBy(*cols).withColumn("_place", place).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # One row for each partition of the sort: a small, bounded side.
+    numbered = rows.join(F.broadcast(offsets), "_part")
+    local = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return numbered.withColumn(name, (F.col("_offset") + local).cast("int")).drop("_part", "_place", "_offset")

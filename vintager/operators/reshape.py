@@ -17,16 +17,6 @@ SHEET_KEY = ["path", "sheet_idx"]
 ROW_KEY = ["path", "sheet_idx", "row_idx"]
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Drop repeated copies of a spreadsheet row.
-
-    Rows that share (path, sheet_idx, row_idx) are whole copies, so a plain
-    ``distinct`` removes them; it runs as a hash aggregation with a map-side
-    partial step rather than a sort-based ``first()`` per key.
-    """
-    return rows.distinct()
-
-
 def header_cells(rows: DataFrame, row_idx: int, name: str = "header_cells") -> DataFrame:
     """The cells of a fixed header row of every sheet: (path, sheet_idx, sheet_name, <name>).
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintager.operators.classify import landed
-from vintager.operators.reshape import distinct_rows, header_cells
+from vintager.operators.reshape import header_cells
 
 LEDGER_COLS = ["path", "fetch_id", "dataset", "filename", "downloaded_at"]
 
@@ -21,17 +21,10 @@ def headed_sheets(rows: DataFrame, files: DataFrame, header_row: int) -> DataFra
     return header_cells(rows, header_row).join(files, "path")
 
 
-def body_rows(rows: DataFrame, within: DataFrame, after_row: int | None = None) -> DataFrame:
-    """Data rows (path, sheet_idx, row_idx, n_cols, cells) of the sheets in ``within``, copies removed.
+def body_rows(rows: DataFrame, after_row: int = -1) -> DataFrame:
+    """Rows below ``after_row`` with the columns that facts are read from; the filter reaches the scan.
 
-    The rows are first narrowed to those sheets with a semi join (broadcast when the
-    sheet table is small), so the copy-removing shuffle carries one dataset's rows,
-    not the whole table.
+    Callers join the result with their sheets, which narrows it to them. ``sheet_rows`` holds
+    no row twice, so nothing is shuffled to look for copies.
     """
-    body = rows
-    if after_row is not None:
-        body = body.filter(F.col("row_idx") > after_row)
-    body = body.select("path", "sheet_idx", "row_idx", "n_cols", "cells").join(
-        within.select("path", "sheet_idx"), ["path", "sheet_idx"], "left_semi"
-    )
-    return distinct_rows(body)
+    return rows.filter(F.col("row_idx") > after_row).select("path", "sheet_idx", "row_idx", "n_cols", "cells")

@@ -124,7 +124,9 @@ def ingest(
 ) -> DataFrame:
     """Load landed files into the versioned store; returns the per-file results as written."""
     if datasets is not None:
-        ledger = ledger.filter(load_dataset(F.col("dataset")).isin(*datasets))
+        # A release may be announced for one variant or for the dataset that both load into.
+        own = F.col("dataset")
+        ledger = ledger.filter(own.isin(datasets) | load_dataset(own).isin(datasets))
     stamp = F.lit(as_of).cast("timestamp")
     events = spark.createDataFrame(
         [(run_id, "start", as_of, "load", "running", None, None, "mode=load")],
@@ -212,15 +214,23 @@ def ingest_due(
     as_of: dt.date = calendar.DEFAULT_AS_OF,
     run_id: int = 0,
 ) -> DataFrame:
-    """Refresh the calendar, load only datasets with a due release, and mark those releases."""
-    cal = pages.publication_calendar(spark, root)
+    """Refresh the calendar, load only datasets with a due release, and mark those releases.
+
+    Marks of earlier runs on the same store are carried over, so each run takes the next due
+    release. A run id that the store has seen is refused, since its results would be skipped.
+    """
+    if tables.has_version(spark, store_dir, "publication_calendar_marked", run_id):
+        raise ValueError(f"run {run_id} has already loaded due releases into {store_dir}")
+    earlier = tables.read_latest(spark, store_dir, "publication_calendar_marked")
+    cal = calendar.with_earlier_marks(pages.publication_calendar(spark, root), earlier)
     cal_path = tables.write_version(cal, store_dir, "publication_calendar", run_id)
     cal = spark.read.parquet(cal_path)
-    first = calendar.first_due_from(calendar.due_releases_from(cal, as_of))
+    first = calendar.first_due_from(calendar.unprocessed_due(cal, as_of))
     due = [r["dataset"] for r in first.select("dataset").distinct().collect()]
     rows, ledger = store.sheet_rows(spark, root), store.file_ledger(spark, root)
     at = dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
-    ingest(spark, rows, ledger, store_dir, run_id, at, datasets=due)
+    if due:
+        ingest(spark, rows, ledger, store_dir, run_id, at, datasets=due)
     loaded = calendar.loaded_datasets(ledger, rows, as_of)
     marked = calendar.mark_processed_from(cal, first, loaded, as_of, run_id)
     path = tables.write_version(marked, store_dir, "publication_calendar_marked", run_id)

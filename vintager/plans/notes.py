@@ -58,7 +58,7 @@ def notes_sheets(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def dataset_notes_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     sheets = notes_sheets(rows, ledger)
-    lines = body_rows(rows, sheets)
+    lines = body_rows(rows).join(sheets.select("path", "sheet_idx"), ["path", "sheet_idx"], "left_semi")
     lines = lines.select(
         "path", "row_idx", F.transform("cells", lambda c: F.coalesce(cell_text(c), F.lit(""))).alias("texts")
     ).withColumn("filled", F.size(F.filter("texts", lambda t: t != "")))

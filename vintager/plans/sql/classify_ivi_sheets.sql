@@ -5,15 +5,10 @@ WITH sheets AS (
 ), named AS (
   SELECT path, sheet_idx, sheet_name,
     CASE
-      WHEN lower(trim(sheet_name)) = 'seasonally adjusted' THEN 'seasonally_adjusted'
-      WHEN lower(trim(sheet_name)) = 'seasonally adjusted index' THEN 'seasonally_adjusted_index'
-      WHEN lower(trim(sheet_name)) = 'trend' THEN 'trend'
-      WHEN lower(trim(sheet_name)) = 'trend index' THEN 'trend_index'
-      WHEN lower(trim(sheet_name)) = 'averaged' THEN 'averaged'
-      WHEN lower(trim(sheet_name)) = 'indexed' THEN 'indexed'
-      WHEN lower(trim(sheet_name)) = 'jsa remoteness' THEN 'jsa_remoteness'
-      WHEN lower(trim(sheet_name)) = 'jsa northern australia' THEN 'jsa_northern_australia'
-      WHEN regexp_matches(lower(sheet_name), '4\s*digit\s*3\s*month\s*average') THEN 'three_month_average'
+      WHEN lower(trim(sheet_name)) IN ('seasonally adjusted', 'seasonally adjusted index', 'trend', 'trend index', 'averaged', 'indexed',
+           'jsa remoteness', 'jsa northern australia')
+        THEN replace(lower(trim(sheet_name)), ' ', '_')
+      WHEN contains(replace(lower(sheet_name), ' ', ''), '4digit3monthaverage') THEN 'three_month_average'
       ELSE '' END AS index_type
   FROM sheets
 )

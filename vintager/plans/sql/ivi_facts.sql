@@ -29,15 +29,10 @@ WITH files AS (
 ), sheets AS (
   SELECT h.path, h.sheet_idx, h.h, t.file_type, l.*,
     CASE
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^seasonally\s+adjusted$') THEN 'seasonally_adjusted'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^seasonally\s+adjusted\s+index$') THEN 'seasonally_adjusted_index'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^trend$') THEN 'trend'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^trend\s+index$') THEN 'trend_index'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^averaged$') THEN 'averaged'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^indexed$') THEN 'indexed'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^jsa\s+remoteness$') THEN 'jsa_remoteness'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '^jsa\s+northern\s+australia$') THEN 'jsa_northern_australia'
-      WHEN regexp_matches(lower(trim(h.sheet_name)), '4\s*digit\s*3\s*month\s*average') THEN 'three_month_average'
+      WHEN lower(trim(h.sheet_name)) IN ('seasonally adjusted', 'seasonally adjusted index', 'trend', 'trend index', 'averaged', 'indexed',
+           'jsa remoteness', 'jsa northern australia')
+        THEN replace(lower(trim(h.sheet_name)), ' ', '_')
+      WHEN contains(replace(lower(h.sheet_name), ' ', ''), '4digit3monthaverage') THEN 'three_month_average'
       ELSE '' END AS index_type
   FROM headers h JOIN typed t USING (path) JOIN layout l ON l.file_type = t.file_type
 ), periods AS (

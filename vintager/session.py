@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,29 +43,21 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, choosing a local one only when unset.
+    """Return the shared checkpoint folder, choosing a local one only on one machine.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    Local sessions (tests, laptops) without the setting get a fresh temporary
-    folder.
+    On a cluster ``spark.checkpoint.dir`` must name storage that the driver and all executors
+    share. Local sessions (tests, laptops) without the setting get a fresh temporary folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="vintager-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate table versions."""
-    return ensure_checkpoint_dir(spark)
-
-
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder for one job's written versions."""
-    base = checkpoint_dir(spark).rstrip("/")
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
