@@ -148,5 +148,6 @@ def dataset_notes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_notes(spark: SparkSession, root: str) -> DataFrame:
-    """Current dataset notes, one row per dataset, file type and source type."""
-    return list_notes_from(dataset_notes_from(store.sheet_rows(spark, root), store.file_ledger(spark, root)))
+    """Current dataset notes in order, one row per dataset, file type and source type."""
+    notes = list_notes_from(dataset_notes_from(store.sheet_rows(spark, root), store.file_ledger(spark, root)))
+    return notes.orderBy("dataset", "file_type", "source_type")

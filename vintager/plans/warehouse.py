@@ -243,10 +243,12 @@ def mirror_observations_from(current: DataFrame, conformed: DataFrame, as_of: dt
     missing = [c for c in OBSERVATION_KEY if c not in current.columns]
     if missing:
         raise ValueError(f"warehouse table lacks key columns {missing}; refusing to upsert")
-    existing = current.dropDuplicates(OBSERVATION_KEY)
     batch = conformed.select(*OBSERVATION_COLUMNS).withColumn("loaded_at", F.lit(as_of).cast("timestamp"))
-    kept = existing.join(batch.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
-    return kept.select(*OBSERVATION_COLUMNS, "loaded_at").unionByName(batch)
+    both = current.select(*batch.columns, F.lit(0).alias("_new")).unionByName(batch.withColumn("_new", F.lit(1)))
+    rest = [c for c in batch.columns if c not in OBSERVATION_KEY]
+    # One grouped pick, so the conformed rows are computed once.
+    newest = both.groupBy(*OBSERVATION_KEY).agg(F.max_by(F.struct(*rest), "_new").alias("row"))
+    return newest.select(*OBSERVATION_KEY, "row.*").select(*batch.columns)
 
 
 def conformed_observations(rows: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -69,10 +69,9 @@ def wide_tables_from(facts: DataFrame, sheet_names: DataFrame) -> DataFrame:
     """Small-area facts pivoted back to one column per period, one row per sheet and area.
 
     ``Dataset_type`` is 'SALM_' plus the sheet name with spaces as underscores. Rate
-    sheets keep fractional values; count sheets keep whole numbers (NULL when not). Values
-    are single-precision floats, as in the legacy tables.
-    Period columns are in time order; their list is the distinct periods (a few
-    dozen quarters), so the pivot needs no second pass over the data.
+    sheets keep fractional values; count sheets keep whole numbers (NULL when not), which
+    double precision holds exactly. Period columns are in time order; listing the distinct
+    periods first is a pass over the facts of its own.
     """
     named = facts.join(sheet_names, ["path", "sheet_idx"])
     named = named.withColumn(
@@ -80,7 +79,7 @@ def wide_tables_from(facts: DataFrame, sheet_names: DataFrame) -> DataFrame:
     )
     is_rate = F.lower(F.col("sheet_name")).contains("rate")
     whole = F.when(F.col("value") == F.floor("value"), F.col("value"))
-    named = named.withColumn("cell_value", F.when(is_rate, F.col("value")).otherwise(whole).cast("float"))
+    named = named.withColumn("cell_value", F.when(is_rate, F.col("value")).otherwise(whole).cast("double"))
     periods = (
         named.select("period").distinct().withColumn("d", period_sort_date(F.col("period"))).orderBy("d", "period")
     )
