@@ -50,8 +50,8 @@ def stacked(rows: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def row_sums(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     """Sum ``values`` (one line for each id) by row."""
     if values.ndim == 1:
-        return np.bincount(row, values, rows)
-    return np.stack([np.bincount(row, column, rows) for column in values.T], axis=1)
+        return np.bincount(row, values, rows).astype(float)  # without ids, the sums would be whole numbers
+    return np.stack([row_sums(column, row, rows) for column in values.T], axis=1)
 
 
 def chunks(texts: pd.Series, characters: int = 2_000_000) -> Iterable[list[str]]:

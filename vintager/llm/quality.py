@@ -71,7 +71,7 @@ def fine_chances(patterns: list[str], counts: np.ndarray, trust: float = 0.98, r
     knows one sort of junk only, they rarely confirm each other's calls, so a call of junk
     is held to be right in at least the share ``trust`` of all cases.
     """
-    cast = np.array([[int(v) for v in p] for p in patterns]).reshape(len(patterns), -1)
+    cast = np.array([[int(v) for v in p] for p in patterns]).reshape(len(patterns), len(LABELLERS))
     fine = np.where((cast == JUNK).any(axis=1), 1 - trust, trust)
     for _ in range(rounds):
         odds = np.full(len(patterns), np.log(((fine * counts).sum() + 1) / (((1 - fine) * counts).sum() + 1)))

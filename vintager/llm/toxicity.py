@@ -57,7 +57,7 @@ def fit_machine(
     """Fit by adaptive gradient steps over small batches; rare toxic rows weigh as much as all others."""
     rng, toxic = np.random.default_rng(seed), np.asarray(toxic, dtype=float)
     slot = np.zeros(SPACE, dtype=np.int32)
-    if toxic.min(initial=1) == toxic.max(initial=0):
+    if len(np.unique(toxic)) < 2:
         share = float(np.clip(toxic.mean() if len(toxic) else 0, 0.001, 0.999))
         return Machine(slot, float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, factors)))
     best = telling_terms(*stacked(rows), toxic, terms)
