@@ -21,12 +21,12 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from vintager.llm.learning import chunks
+from pyspark.sql import types as T
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
@@ -116,7 +116,7 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str], known: dict[str, bytes]) -> Iterator[np.ndarray]:
         """The ids of each text. ``known`` keeps words from batch to batch; it is emptied when it grows large."""
-        if len(known) > 300_000:
+        if len(known) > 400_000:
             known.clear()
         split = [_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         known.update(self.encode_words(set(chain.from_iterable(split)).difference(known)))
@@ -153,20 +153,26 @@ def with_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """
     name = os.path.basename(model)
     docs.sparkSession.sparkContext.addFile(model)
+    docs = docs.drop("pieces", "restored")
+    at = docs.columns.index(text)
 
-    @F.pandas_udf("pieces array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = _loaded(name), {}
-        for texts in batches:
-            ids, same = [], []
-            for part in chunks(texts, 1_000_000):
-                for whole, own in zip(part, vocabulary.encode(part, known), strict=True):
-                    ids.append(own)
-                    same.append(vocabulary.decode(own.tolist()) == whole)
-            yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=bool)})
-
-    found = docs.withColumn("_encoded", encode(F.col(text)))
-    return found.withColumns({c: F.col(f"_encoded.{c}") for c in ("pieces", "restored")}).drop("_encoded")
+        for batch in batches:
+            # Ids take more room than texts, so they leave in smaller batches than texts come in.
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                texts = [t or "" for t in part.column(at).to_pylist()]
+                ids = list(vocabulary.encode(texts, known))
+                same = [vocabulary.decode(own.tolist()) == whole for own, whole in zip(ids, texts, strict=True)]
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, listed, pa.array(same)], names=[*part.schema.names, "pieces", "restored"]
+                )
+
+    fields = [*docs.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())]
+    return docs.mapInArrow(encode, T.StructType(fields))
 
 
 def with_text(encoded: DataFrame, model: str, pieces: str = "pieces", text: str = "text") -> DataFrame:

@@ -99,5 +99,5 @@ def near_duplicate_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     docs = _table(spark, store_dir, "documents").select("doc_id", "text")
-    encoded = pieces.with_pieces(docs, _vocabulary("piece_bpe_32k.model"))
+    encoded = pieces.with_pieces(docs, _vocabulary("piece_bpe_32k.model")).drop("text")
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")
