@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-from vintager.plans import calendar, files, ingest, ivi, lft, pages, projections, rlmi, salm, tnv
+from vintager.plans import calendar, files, ingest, ivi, lft, notes, pages, projections, rlmi, salm, tnv, warehouse
 from vintager.sinks import tables
 from vintager.sources import store
 
@@ -55,6 +55,25 @@ def test_replaying_every_file_changes_no_current_table(spark, data_dir):
         assert again == first[spec.table], spec.table
 
 
+def test_files_may_be_loaded_newest_first(spark, data_dir, tmp_path):
+    root, store_dir = str(data_dir / "sf0.001"), str(tmp_path)
+    rows, ledger = store.sheet_rows(spark, root), store.file_ledger(spark, root).filter("dataset = 'ivi'")
+    middle = ledger.filter("path IS NOT NULL").selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY fetch_id)").first()[0]
+    ingest.ingest(spark, rows, ledger.filter(f"fetch_id > {middle}"), store_dir, run_id=1)
+    ingest.ingest(spark, rows, ledger.filter(f"fetch_id <= {middle}"), store_dir, run_id=2)
+
+    titles = warehouse.occupation_dimension(spark, root)
+    got = tables.read_latest(spark, store_dir, "occupation_dimension").select(*titles.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, titles.collect()))
+
+    files = notes.dataset_notes_from(rows, ledger).join(ivi.ivi_facts(spark, root).select("path"), "path", "left_semi")
+    current = notes.list_notes_from(files)
+    stored = tables.read_latest(spark, store_dir, "dataset_notes")
+    assert sorted(map(tuple, stored.select(*current.columns).collect())) == sorted(map(tuple, current.collect()))
+    contents = {(r.path, r.note_text, str(r.note_tables)) for r in files.collect()}
+    assert contents and {(r.source_ref, r.note_text, str(r.note_tables)) for r in stored.collect()} <= contents
+
+
 def test_due_release_load_marks_the_first_due_release_of_loaded_datasets(spark, data_dir):
     root = str(data_dir / "sf0.01")
     as_of = dt.date(2026, 6, 30)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vintager.functions.classify import parser_key
 from vintager.operators.classify import landed
-from vintager.operators.merge import CELL_ORDER, FILE_ORDER, upsert
+from vintager.operators.merge import CELL_ORDER, FILE_ORDER, latest_by_key, upsert
 from vintager.plans import calendar, ivi, lft, notes, pages, projections, rlmi, salm, tnv, warehouse
 from vintager.session import scratch_dir
 from vintager.sinks import tables
@@ -27,6 +27,9 @@ from vintager.sources import store
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
 RESULT_COLUMNS = ["fetch_id", "path", "dataset", "routed", "records", "status"]
+NOTE_FILE_COLUMNS = [
+    "path", "fetch_id", "downloaded_at", "dataset", "file_type", "source_type", "note_text", "note_tables", "content_hash",
+]
 
 
 @dataclass(frozen=True)
@@ -149,16 +152,14 @@ def ingest(
             merged = merged.select(*current.columns)
         tables.write_version(merged, store_dir, spec.table, run_id)
 
-    dim = warehouse.occupation_dimension_from(rows, ledger)
-    previous = tables.read_latest(spark, store_dir, "occupation_dimension")
-    if previous is not None:
-        dim = previous.join(dim.select("anzsco_code"), "anzsco_code", "left_anti").unionByName(dim)
+    titles = warehouse.occupation_titles(facts["ivi"], tables.read_latest(spark, store_dir, "occupation_dimension"))
+    dim = warehouse.occupation_levels(titles)
     tables.write_version(dim, store_dir, "occupation_dimension", run_id)
 
     loaded = results.filter(F.col("records") > 0).select("path")
-    batch_notes = notes.list_notes_from(notes.dataset_notes_from(rows, ledger).join(loaded, "path", "left_semi"))
-    previous = tables.read_latest(spark, store_dir, "dataset_notes")
-    tables.write_version(merge_notes(previous, batch_notes), store_dir, "dataset_notes", run_id)
+    batch_notes = notes.dataset_notes_from(rows, ledger).join(loaded, "path", "left_semi")
+    tables.append_log(batch_notes.select(*NOTE_FILE_COLUMNS), store_dir, "note_files", run_id)
+    tables.write_version(current_notes(spark, store_dir), store_dir, "dataset_notes", run_id)
 
     log = results.filter(F.col("status") == "loaded").select(
         F.lit(run_id).cast("long").alias("scrape_run_id"), "fetch_id", "path", "dataset",
@@ -186,25 +187,14 @@ def ingest(
     return results.select(*RESULT_COLUMNS)
 
 
-def merge_notes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Notes by (dataset, file type, source type): content and source replaced, creation kept,
-    ``updated_at`` moved only when the content hash differs."""
-    if current is None:
-        return batch
-    key = ["dataset", "file_type", "source_type"]
-    c = current.alias("c")
-    b = batch.alias("b")
-    joined = c.join(b, key, "full_outer")
-    same = F.col("c.content_hash") == F.col("b.content_hash")
-    return joined.select(
-        *key,
-        F.coalesce("b.source_ref", "c.source_ref").alias("source_ref"),
-        F.coalesce("b.content_hash", "c.content_hash").alias("content_hash"),
-        F.coalesce("c.created_at", "b.created_at").alias("created_at"),
-        F.when(F.col("b.content_hash").isNull() | same, F.coalesce("c.updated_at", "b.updated_at"))
-        .otherwise(F.col("b.updated_at"))
-        .alias("updated_at"),
-    )
+def current_notes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Notes by (dataset, file type, source type) with text and tables, from all files ever loaded.
+
+    They follow the order of the downloads, so loading an old file last changes nothing.
+    """
+    files = tables.read_log(spark, store_dir, "note_files")
+    last = latest_by_key(files, ["path"], ["run"], [c for c in NOTE_FILE_COLUMNS if c != "path"])
+    return notes.list_notes_from(last, content=("note_text", "note_tables"))
 
 
 def ingest_due(
@@ -249,4 +239,3 @@ def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
 def ingest_due_releases(spark: SparkSession, root: str) -> DataFrame:
     """The release calendar after loading due datasets and marking their first due release."""
     return ingest_due(spark, root, scratch_dir(spark, "due"))
-

@@ -119,12 +119,14 @@ def dataset_notes_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def list_notes_from(notes: DataFrame) -> DataFrame:
+def list_notes_from(notes: DataFrame, content: tuple[str, ...] = ()) -> DataFrame:
     """Current notes per (dataset, file type, source type): latest file's content, with
-    created_at of the first file and updated_at of the last content change."""
+    created_at of the first file and updated_at of the last content change.
+
+    ``content`` names further columns of ``notes`` to take from the latest file."""
     group = ["dataset", "file_type", "source_type"]
     scanned = carry_forward(
-        notes.select(*group, "path", "content_hash", "fetch_id", "downloaded_at"),
+        notes.select(*group, "path", "content_hash", "fetch_id", "downloaded_at", *content),
         group,
         ["downloaded_at", "fetch_id"],
         "content_hash",
@@ -135,11 +137,13 @@ def list_notes_from(notes: DataFrame) -> DataFrame:
     changed = F.col("previous_hash").isNull() | (F.col("previous_hash") != F.col("content_hash"))
     order = F.struct("downloaded_at", "fetch_id")
     out = scanned.groupBy(*group).agg(
-        F.max_by(F.struct(F.col("path").alias("source_ref"), "content_hash"), order).alias("last"),
+        F.max_by(F.struct(F.col("path").alias("source_ref"), "content_hash", *content), order).alias("last"),
         F.min("downloaded_at").alias("created_at"),
         F.max(F.when(changed, F.col("downloaded_at"))).alias("updated_at"),
     )
-    return out.select(*group, "last.source_ref", "last.content_hash", "created_at", "updated_at")
+    return out.select(
+        *group, "last.source_ref", "last.content_hash", "created_at", "updated_at", *(f"last.{c}" for c in content)
+    )
 
 
 def dataset_notes(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,8 @@ from vintager.functions.dates import parse_release_date, parse_release_timestamp
 from vintager.functions.urls import resolve_url, url_filename
 from vintager.operators.merge import latest_by_key
 from vintager.operators.reshape import carry_forward
+from vintager.session import scratch_dir
+from vintager.sinks import tables
 from vintager.sources import store
 from vintager.sources.html import page_parts
 
@@ -264,6 +266,16 @@ def _decoded(spark: SparkSession, root: str) -> DataFrame:
     return decoded_snapshots(store.page_snapshots(spark, root), store.watched_pages(spark, root))
 
 
+def _written(decoded: DataFrame) -> DataFrame:
+    """Decoded snapshots written to the shared scratch folder and read back.
+
+    Histories read their input several times; this way each page is decoded once.
+    """
+    path = f"{scratch_dir(decoded.sparkSession, 'pages')}/decoded"
+    decoded.write.parquet(path)
+    return decoded.sparkSession.read.schema(decoded.schema).parquet(path)
+
+
 def page_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     """Content hash of each fetched page's watched block."""
     d = _decoded(spark, root).filter(F.col("watched"))
@@ -291,33 +303,33 @@ def page_release_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_changes(spark: SparkSession, root: str) -> DataFrame:
-    return changes_from(_decoded(spark, root))
+    return changes_from(_written(_decoded(spark, root)))
 
 
 def link_diffs(spark: SparkSession, root: str) -> DataFrame:
-    return link_diffs_from(_decoded(spark, root))
+    return link_diffs_from(_written(_decoded(spark, root)))
 
 
 def release_label_diffs(spark: SparkSession, root: str) -> DataFrame:
-    return label_diffs_from(_decoded(spark, root))
+    return label_diffs_from(_written(_decoded(spark, root)))
 
 
 def page_state(spark: SparkSession, root: str) -> DataFrame:
-    d = _decoded(spark, root)
+    d = _written(_decoded(spark, root))
     return page_state_from(d, changes_from(d))
 
 
 def discovered_files(spark: SparkSession, root: str) -> DataFrame:
-    return discovered_files_from(_decoded(spark, root).filter(F.col("watched")))
+    return discovered_files_from(_written(_decoded(spark, root)).filter(F.col("watched")))
 
 
 def page_check_log(spark: SparkSession, root: str) -> DataFrame:
-    d = _decoded(spark, root)
+    d = _written(_decoded(spark, root))
     return check_log_from(store.page_snapshots(spark, root), d, changes_from(d))
 
 
 def publication_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return publication_calendar_from(release_calendar_from(_decoded(spark, root)))
+    return publication_calendar_from(release_calendar_from(_written(_decoded(spark, root))))
 
 
 def release_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -344,22 +356,17 @@ def monitor_from(decoded: DataFrame) -> DataFrame:
 
 
 def run_monitor(spark: SparkSession, snapshots: DataFrame, watched: DataFrame, store_dir: str, run_id: int) -> DataFrame:
-    from vintager.sinks import tables
-
-    decoded = decoded_snapshots(snapshots, watched).persist()
+    decoded = _written(decoded_snapshots(snapshots, watched))
     changes = changes_from(decoded)
     tables.write_version(page_state_from(decoded, changes), store_dir, "page_state", run_id)
     tables.append_log(check_log_from(snapshots, decoded, changes), store_dir, "page_check_log", run_id)
     tables.write_version(discovered_files_from(decoded.filter(F.col("watched"))), store_dir, "discovered_files", run_id)
     path = tables.write_version(monitor_from(decoded), store_dir, "page_changes_report", run_id)
-    decoded.unpersist()
     return spark.read.parquet(path)
 
 
 def monitor_pages(spark: SparkSession, root: str) -> DataFrame:
     """Check every fetched page: report changes and write state, check log and discovered files."""
-    from vintager.session import scratch_dir
-
     return run_monitor(
         spark, store.page_snapshots(spark, root), store.watched_pages(spark, root), scratch_dir(spark, "monitor"), 1
     )

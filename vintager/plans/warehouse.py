@@ -42,17 +42,28 @@ def to_decimal(value: Column) -> Column:
 # Dimensions.
 
 
-def occupation_dimension_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per non-empty occupation code: title from the latest file holding it."""
-    facts = ivi.ivi_fact_rows(rows, ledger).filter(F.col("anzsco_code") != "")
-    # Latest file first, then its first row.
+def occupation_titles(facts: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The title of each non-empty occupation code in the latest file that holds it.
+
+    ``title_order`` says where the title stands, the latest file first, then its first row.
+    Titles of a ``current`` dimension take part, so files may be loaded in any order.
+    """
     order = F.struct(
         (-F.unix_micros("downloaded_at")).alias("t"), (-F.col("fetch_id")).alias("f"), "sheet_idx", "row_idx"
     )
-    dim = facts.groupBy("anzsco_code").agg(F.min_by("anzsco_title", order).alias("anzsco_title"))
+    titles = facts.filter(F.col("anzsco_code") != "").select("anzsco_code", "anzsco_title", order.alias("title_order"))
+    if current is not None:
+        titles = titles.unionByName(current.select(*titles.columns))
+    return titles.groupBy("anzsco_code").agg(
+        F.min_by("anzsco_title", "title_order").alias("anzsco_title"), F.min("title_order").alias("title_order")
+    )
+
+
+def occupation_levels(titles: DataFrame) -> DataFrame:
+    """The occupation dimension: titles with the level and parent that each code implies."""
     code = F.col("anzsco_code")
     digits = code.rlike(r"^[0-9]+$")
-    return dim.select(
+    return titles.select(
         "anzsco_code",
         "anzsco_title",
         F.when(digits, F.length(code)).otherwise(F.lit(0)).cast("int").alias("anzsco_level"),
@@ -60,6 +71,7 @@ def occupation_dimension_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
             "parent_code"
         ),
         F.lit("").alias("skill_level"),
+        "title_order",
     )
 
 
@@ -270,7 +282,8 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def occupation_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return occupation_dimension_from(*_inputs(spark, root))
+    """One row per occupation code: title from the latest file holding it, level and parent from the code."""
+    return occupation_levels(occupation_titles(ivi.ivi_fact_rows(*_inputs(spark, root)))).drop("title_order")
 
 
 def geography_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ VOID_TAGS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
 }
 # Elements whose text is not page text.
-HIDDEN_TAGS = {"script", "style", "template", "noscript"}
+HIDDEN_TAGS = {"script", "style", "template"}
 # An open element of the key type is closed implicitly by a new element of a value type.
 IMPLIED_END = {
     "p": {"p", "div", "ul", "ol", "table", "h1", "h2", "h3", "h4", "h5", "h6", "section", "main", "footer", "nav"},
@@ -82,6 +82,7 @@ class _Tree(HTMLParser):
         self.stack = [self.root]
         self.elements = []
         self.hidden = 0
+        self.in_text = False  # no tag or comment since the last piece of text
 
     def _close_to(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -91,6 +92,9 @@ class _Tree(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_starttag(self, tag, attrs):
         top = self.stack[-1]
         if top.tag in IMPLIED_END and tag in IMPLIED_END[top.tag]:
@@ -109,6 +113,7 @@ class _Tree(HTMLParser):
         self.elements.append(node)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         if tag in VOID_TAGS:
             return
         self._close_to(tag)
@@ -116,7 +121,13 @@ class _Tree(HTMLParser):
     def handle_data(self, data):
         if self.hidden or self.stack[-1].tag in HIDDEN_TAGS:
             return
-        self.stack[-1].children.append(data)
+        children = self.stack[-1].children
+        if self.in_text and children and isinstance(children[-1], str):
+            # The parser hands text with a bare "<" over in pieces.
+            children[-1] += data
+        else:
+            children.append(data)
+        self.in_text = True
 
 
 def _texts(node):
