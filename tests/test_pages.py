@@ -9,6 +9,8 @@ import pytest
 
 from vintager.functions.dates import banner_date
 from vintager.plans import files, pages
+from vintager.sinks import tables
+from vintager.streaming import pages as streaming
 
 URL = "https://stats.example.test/data/vacancies"
 AT = dt.datetime(2026, 3, 1)
@@ -79,3 +81,30 @@ def test_date_stamps_of_urls_and_labels(spark, decoded):
     }
     odd = spark.createDataFrame([("no date",), (None,), ("",), ("Monday, 31 June 2024",)], "t string")
     assert odd.filter(banner_date(odd.t).isNotNull()).count() == 0
+
+
+def test_fetches_of_one_time_may_arrive_over_batches(spark, tmp_path):
+    later = AT + dt.timedelta(days=1)
+    fetches = [  # in order of arrival, made up for the test
+        [(1, AT, "one"), (5, later, "two")], [(4, later, "one"), (3, later, "three")],
+        [(9, later + dt.timedelta(days=1), "two")], [(8, later + dt.timedelta(days=1), "one")],
+    ]
+    watched = spark.createDataFrame(
+        [(URL, "jsa", "ivi", "p", "b")],
+        "page_url string, site string, dataset string, content_selector string, date_selector string",
+    )
+
+    def snapshots(rows):
+        html = [(i, URL, at, 200, f"<p>{t}</p><b>{t}</b><a href='/{t}.csv'></a>") for i, at, t in rows]
+        return spark.createDataFrame(html, streaming.SNAPSHOT_SCHEMA)
+
+    for batch, rows in enumerate(fetches):
+        for _ in range(2):  # the second time is a replay
+            streaming.apply_batch(spark, snapshots(rows), watched, str(tmp_path), batch)
+    whole = pages.decoded_snapshots(snapshots(sum(fetches, [])), watched)
+    expect = pages.monitor_from(whole)
+    got = streaming.emitted(spark, str(tmp_path)).select(*expect.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
+    state = pages.page_state_from(whole, pages.changes_from(whole))
+    got = tables.read_latest(spark, str(tmp_path), "page_state").select(*state.columns)
+    assert got.collect() == state.collect()

@@ -1,11 +1,11 @@
 """Structured Streaming page monitor: change reports for page snapshots as they arrive.
 
-Per-page state (last hash, links, fetch and last known label) is a versioned
-table named by batch id. Each micro-batch decodes its snapshots, puts each page's
-state in front of them as the "previous fetch", applies the same change rules as
-the batch monitor, writes the report rows for its own snapshots, and writes the
-new state and the page-state table. A replayed batch finds its report written and
-emits nothing twice.
+State is a versioned table named by batch id. For each page it holds the fetches at the
+newest fetch time, and one row that sums up all earlier ones. Each micro-batch decodes its
+snapshots, puts the state in front of them, applies the same change rules as the batch
+monitor, and writes the report rows, the new state and the page-state table. Fetches of one
+time may thus arrive over several batches in any order: their report rows are written anew,
+and readers take the last ones. A replayed batch finds its state written and does nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vintager.operators.merge import latest_by_key
 from vintager.plans import pages as P
 from vintager.sinks import tables
 
@@ -22,65 +23,51 @@ STATE = "page_stream_state"
 REPORT = "page_change_report"
 
 
-def _state_as_snapshots(state: DataFrame) -> DataFrame:
-    """The last fetch of each page, shaped like a decoded snapshot."""
-    return state.select(
-        F.col("last_snapshot_id").alias("snapshot_id"), "page_url",
-        F.col("last_checked_at").alias("fetched_at"), "site", "dataset", F.lit(True).alias("watched"),
-        "content_hash", "download_links", F.col("known_label").alias("release_label"),
-        F.col("next_release_label").alias("next_release"), F.lit(True).alias("_from_state"),
-        "last_changed_at",
+def _summed_up(rows: DataFrame) -> DataFrame:
+    """One row for each page, shaped like a snapshot: its last fetch, known label and last change."""
+    order = F.struct(*P.SNAPSHOT_ORDER)
+    last = ["snapshot_id", "fetched_at", "site", "dataset", "watched", "content_hash", "download_links", "next_release"]
+    changed_at = F.when(F.col("changed") & ~F.col("earlier"), F.col("fetched_at"))
+    pages = rows.groupBy("page_url").agg(
+        F.max_by(F.struct(*last), order).alias("last"),
+        F.max_by("release_label", F.when(F.col("release_label").isNotNull(), order)).alias("release_label"),
+        F.greatest(F.max(changed_at), F.max("last_changed_at")).alias("last_changed_at"),
     )
+    return pages.select("page_url", "last.*", "release_label", "last_changed_at", F.lit(True).alias("earlier"))
 
 
 def apply_batch(spark: SparkSession, snapshots: DataFrame, watched: DataFrame, store_dir: str, batch_id: int) -> None:
     if tables.has_version(spark, store_dir, STATE, batch_id):
         return
-    decoded = P.decoded_snapshots(snapshots, watched).filter(F.col("watched")).select(
+    combined = P.decoded_snapshots(snapshots, watched).filter(F.col("watched")).select(
         "snapshot_id", "page_url", "fetched_at", "site", "dataset", "watched", "content_hash", "download_links",
-        "release_label", "next_release", F.lit(False).alias("_from_state"),
+        "release_label", "next_release", F.lit(False).alias("earlier"),
         F.lit(None).cast("timestamp").alias("last_changed_at"),
     )
     state = tables.read_latest(spark, store_dir, STATE)
-    combined = decoded if state is None else _state_as_snapshots(state).unionByName(decoded)
+    if state is not None:
+        combined = combined.unionByName(state)
     combined = combined.persist()
-    fresh = combined.filter(~F.col("_from_state")).select("snapshot_id")
-    report = P.monitor_from(combined).join(fresh, "snapshot_id", "left_semi")
+    fetches = combined.filter(~F.col("earlier")).select("snapshot_id")
+    report = P.monitor_from(combined).join(fetches, "snapshot_id", "left_semi")
     tables.write_version(report, store_dir, REPORT, batch_id)
 
-    changes = P.changes_from(combined)
-    order = F.struct(*P.SNAPSHOT_ORDER)
-    with_changes = combined.join(changes.select("snapshot_id", "changed"), "snapshot_id")
-    new_state = with_changes.groupBy("page_url").agg(
-        F.max_by(
-            F.struct("snapshot_id", "fetched_at", "site", "dataset", "content_hash", "download_links", "next_release"),
-            order,
-        ).alias("last"),
-        F.max_by("release_label", F.when(F.col("release_label").isNotNull(), order)).alias("known_label"),
-        F.greatest(
-            F.max(F.when(F.col("changed") & ~F.col("_from_state"), F.col("fetched_at"))), F.max("last_changed_at")
-        ).alias("last_changed_at"),
-    ).select(
-        "page_url",
-        F.col("last.snapshot_id").alias("last_snapshot_id"),
-        F.col("last.site").alias("site"),
-        F.col("last.dataset").alias("dataset"),
-        F.col("last.content_hash").alias("content_hash"),
-        F.col("last.download_links").alias("download_links"),
-        F.col("last.fetched_at").alias("last_checked_at"),
-        "last_changed_at",
-        "known_label",
-        F.col("last.next_release").alias("next_release_label"),
-    )
-    tables.write_version(page_state(new_state), store_dir, "page_state", batch_id)
-    tables.write_version(new_state, store_dir, STATE, batch_id)
+    rows = combined.join(P.changes_from(combined).select("snapshot_id", "changed"), "snapshot_id")
+    tables.write_version(page_state(_summed_up(rows)), store_dir, "page_state", batch_id)
+    newest = combined.groupBy("page_url").agg(F.max("fetched_at").alias("newest"))
+    rows = rows.join(newest, "page_url")
+    open_rows = rows.filter(F.col("fetched_at") == F.col("newest")).select(*combined.columns)
+    closed = _summed_up(rows.filter(F.col("fetched_at") < F.col("newest")))
+    tables.write_version(open_rows.unionByName(closed), store_dir, STATE, batch_id)
     combined.unpersist()
 
 
-def page_state(state: DataFrame) -> DataFrame:
-    return state.select(
-        "page_url", "site", "dataset", "content_hash", "download_links", "last_checked_at", "last_changed_at",
-        F.col("known_label").alias("last_updated_label"), "next_release_label",
+def page_state(pages: DataFrame) -> DataFrame:
+    """The page-state table out of one row for each page."""
+    return pages.select(
+        "page_url", "site", "dataset", "content_hash", "download_links", F.col("fetched_at").alias("last_checked_at"),
+        "last_changed_at", F.col("release_label").alias("last_updated_label"),
+        F.col("next_release").alias("next_release_label"),
     )
 
 
@@ -105,5 +92,7 @@ def start_stream_page_changes(
 
 
 def emitted(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Every report row written so far, across all batch versions."""
-    return spark.read.parquet(f"{store_dir}/{REPORT}").drop("version")
+    """The last report row of every fetch, across all batch versions."""
+    report = spark.read.parquet(f"{store_dir}/{REPORT}")
+    values = [c for c in report.columns if c not in ("snapshot_id", "version")]
+    return latest_by_key(report, ["snapshot_id"], ["version"], values)
