@@ -6,8 +6,9 @@ import datetime as dt
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from vintager.functions.dates import banner_date
+from vintager.functions.dates import banner_date, parse_release_timestamp, utc_midnight
 from vintager.plans import files, pages
 from vintager.sinks import tables
 from vintager.streaming import pages as streaming
@@ -83,6 +84,19 @@ def test_date_stamps_of_urls_and_labels(spark, decoded):
     assert odd.filter(banner_date(odd.t).isNotNull()).count() == 0
 
 
+def test_instants_do_not_depend_on_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    day = F.lit(dt.date(2024, 12, 19))
+    released = parse_release_timestamp(F.lit("Released: 11:30am Thursday, 19 December 2024"))
+    try:
+        for zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = spark.range(1).select(F.unix_seconds(utc_midnight(day)), F.unix_seconds(released)).first()
+            assert tuple(got) == (1734566400, 1734566400 + 30 * 60)  # half past midnight in UTC
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_fetches_of_one_time_may_arrive_over_batches(spark, tmp_path):
     later = AT + dt.timedelta(days=1)
     fetches = [  # in order of arrival, made up for the test
