@@ -55,3 +55,21 @@ def test_upsert_replaces_keeps_and_repeats(spark):
     want = {("jsa_labour", "1", 2.0), ("jsa_labour", "2", 3.0), ("abs_cpi", "1", 5.0)}
     for result in (merged, again):
         assert {(r.source_dataset, r.geo_code, r.value) for r in result.collect()} == want
+
+
+def test_older_extracts_are_brought_to_the_current_schema(spark):
+    old = spark.createDataFrame([("1", "lga", "NSW", None), ("2", "sa2", None, "x")], "code string, geo_level string, state string, skill_level string")
+    got = warehouse.align_fact_schema(old, "ivi")
+    assert got.columns == ["code", "geo_type", "geo_area", "skill_level", "file_type", "index_type"]
+    assert [tuple(r) for r in got.orderBy("code").collect()] == [("1", "lga", "NSW", "", "", ""), ("2", "sa2", None, "x", "", "")]
+    assert warehouse.align_fact_schema(got, "ivi").columns == got.columns
+
+
+def test_missing_file_types_follow_from_the_other_columns(spark):
+    rows = [  # file type, skill level, code, index type, and the file type wanted
+        ("kept", "1", "", "trend", "kept"), (None, "1", "", "three_month_average", "skill_level_state"),
+        ("", "", "1111", "three_month_average", "anzsco4_state"), ("", "", "11", "trend", "anzsco2_state"),
+        (None, "", "", "trend", ""), ("", "1", "11", "trend", "anzsco2_state"),
+    ]
+    facts = spark.createDataFrame(rows, "file_type string, skill_level string, anzsco_code string, index_type string, wanted string")
+    assert all(r.file_type == r.wanted for r in warehouse.backfill_file_type_from(facts).collect())

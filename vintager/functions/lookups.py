@@ -1,12 +1,11 @@
 """Fixed lookup values of the published datasets, and helpers to use them as columns.
 
-Small, constant tables are applied as map literals (no join at all) or as literal
-DataFrames, whose size is fixed by this module rather than by the data.
+Small, constant tables are applied as map literals, so they need no join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # RLMI rating scale: label -> rating number, best (1) to worst (5).
@@ -131,8 +130,3 @@ def rating_label(number: Column) -> Column:
     """1 -> 'Strong' ... 5 -> 'Poor'; '' for any other number."""
     by_number = {v: k for k, v in RATING_SCALE.items()}
     return F.coalesce(lookup(by_number, number), F.lit(""))
-
-
-def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A constant table; its size is fixed here, so broadcasting it is always safe."""
-    return spark.createDataFrame(rows, schema)

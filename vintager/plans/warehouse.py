@@ -24,6 +24,7 @@ from vintager.functions.lookups import (
     lookup,
 )
 from vintager.functions.periods import period_end_date, period_to_month, period_to_quarter
+from vintager.operators.merge import insert_if_absent
 from vintager.plans import ivi, lft, projections, rlmi, salm, tnv
 from vintager.sources import store
 
@@ -85,8 +86,7 @@ def geography_dimension_from(spark: SparkSession, rows: DataFrame, ledger: DataF
     areas = facts.groupBy("geo_code", "geo_type").agg(F.max_by("geo_name", "_revision").alias("geo_name")).select(
         "geo_code", "geo_type", "geo_name", F.lit("").alias("state"), F.lit("").alias("parent_geo_code")
     )
-    return seeds.unionByName(areas.join(F.broadcast(seeds.select("geo_code", "geo_type")), ["geo_code", "geo_type"],
-                                        "left_anti"))
+    return insert_if_absent(seeds, areas, ["geo_code", "geo_type"])
 
 
 # Table maintenance.

@@ -15,7 +15,6 @@ tables are:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,11 +33,6 @@ def file_ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_ledger")
 
 
-def landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger rows whose download left a file on disk."""
-    return file_ledger(spark, root).filter(F.col("path").isNotNull())
-
-
 def run_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_events")
 
