@@ -58,6 +58,18 @@ def test_near_duplicates_equal_all_pairs(table, vectors, shard):
     assert got.loc[10_000:, "n_links"].eq(0).all() and len(got) == 907
 
 
+def test_chains_across_shards_stay_whole(spark):
+    # Each vector links to the next one only; every label has one chain, which runs through the shards of several centres.
+    turn = np.arange(30) * np.arccos(0.98) * 0.9
+    arc = np.stack([np.cos(turn), np.sin(turn)], axis=1).tolist()
+    ids = np.random.default_rng(4).permutation(180)
+    rows = sorted((int(i), arc[at % 30], at // 30, None) for at, i in enumerate(ids))
+    got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), shard=8).toPandas().set_index("vec_id")
+    for chain in ids.reshape(6, 30):
+        assert got.loc[chain, "n_links"].tolist() == [1, *[2] * 28, 1]
+        assert got.loc[chain, "component_id"].eq(chain.min()).all() and got.loc[chain, "kept"].sum() == 1
+
+
 def test_empty_vectors(table):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 

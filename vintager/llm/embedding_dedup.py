@@ -122,7 +122,7 @@ def linked(hosts: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.nd
 
 
 def _local_roots(own: np.ndarray, found: list[np.ndarray], size: int) -> np.ndarray:
-    """One member for each group that the hosts' links join, by host; hosts outside the slice come after its members."""
+    """One place for each group that the hosts' links join, by place: the slice's members, then the hosts."""
     place = np.where(own >= 0, own, size + np.arange(len(own)))
     root = np.arange(size + len(own))
     for i, places in enumerate(found):
@@ -130,7 +130,8 @@ def _local_roots(own: np.ndarray, found: list[np.ndarray], size: int) -> np.ndar
             roots = np.unique(root[np.append(places, place[i])])
             if len(roots) > 1:
                 root[np.isin(root, roots)] = roots[0]
-    return root[place]
+    root[size:] = root[place]
+    return root
 
 
 def _centres(rows: DataFrame, shard: int, most: int) -> dict[object, np.ndarray]:
@@ -208,9 +209,11 @@ def near_duplicate_vectors(
             g[: len(places)] = places
         at = place.reindex(hosts["id"]).fillna(-1).to_numpy(dtype=np.int64)
         found = linked(matrix(hosts["v"]), at, matrix(own["v"]), graph, least)
-        names = np.concatenate([own["id"], hosts["id"]])
-        roots = names[_local_roots(at, found, len(own))]
-        return pd.DataFrame({"id": hosts["id"].to_numpy(), "n": [len(f) for f in found], "root": roots})
+        names, n = np.concatenate([own["id"], hosts["id"]]), np.zeros(len(own) + len(hosts), dtype=np.int64)
+        n[len(own) :] = [len(f) for f in found]
+        # Linked members are named too: a guest's own shard may not know the others of its group.
+        some = np.union1d(np.concatenate(found), np.flatnonzero(n)).astype(np.int64)
+        return pd.DataFrame({"id": names[some], "n": n[some], "root": names[_local_roots(at, found, len(own))[some]]})
 
     every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     by = [*SHARD, "slice", "host_slice"]
@@ -219,7 +222,7 @@ def near_duplicate_vectors(
     hosts = hosts.select(*(F.col(c).alias(c) for c in (*by, "id", "v")))  # columns of its own beside those of `met`
     links = stored(
         met.groupBy(*by).cogroup(hosts.groupBy(*by))
-        .applyInPandas(search, "id long, n long, root long").filter("n > 0"), "vector_links",
+        .applyInPandas(search, "id long, n long, root long"), "vector_links",
     )
     roots = component_roots(links.select("id", "root"))
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
