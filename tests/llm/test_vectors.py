@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from vintager.llm.components import component_roots
-from vintager.llm.embedding_dedup import near_duplicate_vectors
+from vintager.llm.embedding_dedup import linked, near_duplicate_vectors, robust_graph
 from vintager.llm.neighbours import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
@@ -70,6 +70,18 @@ def test_chains_across_shards_stay_whole(spark):
         assert got.loc[chain, "component_id"].eq(chain.min()).all() and got.loc[chain, "kept"].sum() == 1
 
 
+@pytest.mark.parametrize("copies", [0, 1500])
+def test_rare_pairs_are_found(copies):
+    # Few hosts have a partner among the members, alone or beside a large group of copies, and the graph is sparse.
+    rng = np.random.default_rng(8)
+    members, hosts = rng.normal(size=(2, 3000, 32))
+    hosts[7::100] = members[7::100]
+    members[:copies], hosts[:copies:2] = members[0], members[0]
+    members, hosts = (v / np.linalg.norm(v, axis=1)[:, None] for v in (members, hosts))
+    found = linked(hosts, np.full(3000, -1), members, robust_graph(members, degree=4, near=4, far=2), 0.98)
+    assert [f.tolist() for f in found] == [np.flatnonzero(a).tolist() for a in hosts @ members.T >= 0.98]
+
+
 def test_empty_vectors(table):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 

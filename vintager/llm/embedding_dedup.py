@@ -12,8 +12,8 @@ meets every slice of members, so a task never holds more than two slices.
 2. Union: a vector's neighbour lists from all its shards become one.
 3. Search: every vector walks from the slice's medoid, and from where it stands itself,
    to its nearest vectors, then spreads over all within the wanted similarity.
-4. Audit: some searches of each task are held against a comparison with every member. If
-   too many links are missing, the search is widened, at last to all members.
+4. Audit: hosts of each task are compared with every member until many groups of linked
+   ones are met. If a search misses a link of theirs, it is widened, at last to all members.
 5. Verify: a link counts by its cosine in double precision.
 """
 
@@ -97,17 +97,36 @@ def spread(query: np.ndarray, seeds: np.ndarray, vectors: np.ndarray, graph: np.
     return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
 
 
-def linked(hosts: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.ndarray, least: float) -> list[np.ndarray]:
-    """For each host the members it links to, itself left out. ``own`` is its place among them, or -1."""
+def linked(
+    hosts: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.ndarray, least: float, evidence: int = 300
+) -> list[np.ndarray]:
+    """For each host the members it links to, itself left out. ``own`` is its place among them, or -1.
+
+    Hosts are compared with every member until ``evidence`` separate groups of linked ones are
+    met. Where there are fewer, that covers all hosts; else the others are searched for, and a
+    search counts only if it misses no link of any compared host.
+    """
 
     def verified(i: int, places: np.ndarray) -> np.ndarray:
         places = places[places != own[i]]
         return places[(vectors[places] * hosts[i]).sum(axis=1) >= least]
 
-    audited = np.linspace(0, len(hosts) - 1, min(len(hosts), 32)).astype(int)
-    truth = {i: len(verified(i, np.flatnonzero(vectors @ hosts[i] >= least - 1e-6))) for i in audited}
+    def compared(part: np.ndarray) -> dict[int, np.ndarray]:
+        alike = hosts[part] @ vectors.T >= least - 1e-6
+        return {i: verified(i, np.flatnonzero(a)) for i, a in zip(part.tolist(), alike, strict=True)}
+
+    order = np.random.default_rng(7).permutation(len(hosts))
+    exact: dict[int, np.ndarray] = {}
+    seen, groups = np.zeros(len(vectors), dtype=bool), 0
+    while len(exact) < len(hosts) and groups < evidence:
+        for i, places in (new := compared(order[len(exact) : len(exact) + CHUNK])).items():
+            groups += len(places) > 0 and not seen[places].any()
+            seen[places] = True
+            if own[i] >= 0 and len(places):
+                seen[own[i]] = True
+        exact |= new
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    for beam in (12, 48):
+    for beam in (12, 48) if len(exact) < len(hosts) else ():
         found = []
         for at in range(0, len(hosts), CHUNK):
             met = greedy_walk(hosts[at : at + CHUNK], vectors, graph, medoid, beam)
@@ -116,9 +135,11 @@ def linked(hosts: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.nd
             for i, (places, near) in enumerate(zip(met, close & (met >= 0), strict=True), at):
                 some = places[near & (places != own[i])]
                 found.append(verified(i, spread(hosts[i], some, vectors, graph, least - 0.01)) if len(some) else some)
-        if sum(len(found[i]) for i in audited) >= 0.999 * sum(truth.values()):
+        if all(len(found[i]) == len(places) for i, places in exact.items()):
             return found
-    return [verified(i, np.flatnonzero(vectors @ host >= least - 1e-6)) for i, host in enumerate(hosts)]
+    for at in range(len(exact), len(hosts), CHUNK):
+        exact |= compared(order[at : at + CHUNK])
+    return [exact[i] for i in range(len(hosts))]
 
 
 def _local_roots(own: np.ndarray, found: list[np.ndarray], size: int) -> np.ndarray:
