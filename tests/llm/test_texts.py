@@ -55,6 +55,17 @@ def test_packing_loses_no_token(spark, odd, empty, vocabularies):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_knows_added_tokens(spark, vocabularies):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
+    texts = ["a<|endoftext|>b", "one <|endoftext|> two<|endoftext|><|endoftext|>", "<|endoftext", "<|endoftext|>"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = packing.pack_documents(docs, os.path.join(vocabularies, "byte_bpe_50k.tiktoken")).toPandas().set_index("doc_id")
+    for i, text in enumerate(texts):
+        assert np.frombuffer(got.loc[i, "ids"], "<u4").tolist() == [*coder.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_pieces_match_the_library_and_decode(odd, empty, vocabularies):
     from sentencepiece import SentencePieceProcessor
 

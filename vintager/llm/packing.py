@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
+import os
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -104,11 +106,20 @@ def deal_steps(sizes: list[int], step_tokens: int) -> list[int]:
     return dealt
 
 
-def read_vocabulary(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a file of base64 tokens and their ids."""
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Tokens that stand for a whole string, such as ``<|endoftext|>``: those of the JSON file beside the vocabulary."""
+    path = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def read_vocabulary(path: str, added: dict[str, int]) -> tiktoken.Encoding:
+    """The tokenizer of a file of base64 tokens and their ids, and of tokens added to them."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def pack_documents(
@@ -125,7 +136,8 @@ def pack_documents(
 
     A document is the ids of its whole text followed by ``end_id``; null texts count as
     empty. ``vocabulary`` is a driver-side file of byte-pair ranks, which Spark hands to the
-    executors. Returns ``key`` and
+    executors; added tokens are read from the tokenizer's JSON file of the same name, if there
+    is one, and count wherever a text holds them. Returns ``key`` and
 
     - ``start``, ``length``, ``ids``: the piece's place in its document and its ids as
       little-endian unsigned 32-bit integers; ``doc_tokens``: the document's length;
@@ -138,10 +150,10 @@ def pack_documents(
     """
     name = vocabulary.rsplit("/", 1)[-1]
     docs.sparkSession.sparkContext.addFile(vocabulary)
-    sizes = sorted(tiers)
+    sizes, added = sorted(tiers), added_tokens(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = read_vocabulary(SparkFiles.get(name))
+        coder = read_vocabulary(SparkFiles.get(name), added)
         shelf, full = Shelf(), []
         first = TaskContext.get().partitionId() << 33
         sequences = groups = first
@@ -174,7 +186,7 @@ def pack_documents(
         for batch in batches:
             kind = batch.schema.types[0]
             for doc, words in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.append(coder.encode_to_numpy(words.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(coder.encode_to_numpy(words.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 n, doc, at = len(ids), doc.as_py(), 0
                 for at in range(0, n - sizes[-1] + 1, sizes[-1]):
                     full.append((sizes[-1], [Piece(doc, at, ids[at : at + sizes[-1]], n)]))
