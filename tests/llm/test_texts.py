@@ -117,6 +117,18 @@ def test_repeated_passages_go_from_later_documents(spark, odd, empty):
     assert lines.without_repeated_lines(empty).count() == 0
 
 
+def test_passages_match_beyond_their_first_place(spark):
+    # The first document has only the middle of the passage that the two others share.
+    parts = [[f"{name} {i} is a line of just eight words" for i in range(3)] for name in ("before", "middle", "after")]
+    middle = [f"{line} and four words more" for line in parts[1]]
+    passage = "\n".join([*parts[0], *middle, *parts[2]])
+    texts = ["\n".join(["one", *middle, "first"]), f"two\n{passage}\nsecond", f"three\n{passage}\nthird"]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
+    assert got[0] == texts[0] and got[2] == "three\nthird"
+    assert got[1] == "\n".join(["two", *parts[0], *parts[2], "second"])
+
+
 def test_languages_are_told_apart(spark, odd, empty):
     # Invented words from different letters stand for languages.
     rng = np.random.default_rng(5)

@@ -7,7 +7,8 @@ two documents that share a run of ``guarantee`` words or more also share a finge
 inside it, while only a fraction of all positions is shuffled.
 
 Each selected gram is joined with its first occurrence in key and line order, the match is
-extended line by line both ways, and the matched lines go from the later place. The
+extended line by line both ways, and the matched lines go from the later place. Lines next to
+them go too if any other earlier place has the gram with the same lines up to there. The
 first occurrence of a line always stays, since a line goes only if an earlier place has it.
 """
 
@@ -82,6 +83,15 @@ def _same(mine: str, other: str, backwards: bool) -> str:
     return f"cast(if({differs} = 0, least(size({mine}), size({other})), {differs} - 1) as int)"
 
 
+def _contexts(lines: str, known: str, at: str) -> str:
+    """SQL for a gram's longer and longer contexts on one side, from ``known`` lines on.
+
+    Each is a hash of the gram with its next ``k`` lines, and the position of the last of these.
+    """
+    longer = f"if(size({lines}) > {known}, sequence({known} + 1, size({lines})), array())"
+    return f"transform({longer}, k -> struct(xxhash64(gram, '{known}', slice({lines}, 1, k)) AS context, {at} AS at))"
+
+
 def repeated_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", noise: int = 25, guarantee: int = 50
 ) -> DataFrame:
@@ -104,12 +114,21 @@ def repeated_lines(
         F.count(F.lit(1)).alias("n"),
     )
     # Written, so that adaptive execution can split the places of a very common gram.
-    first = stored(first.filter("n > 1").drop("n"), "first_places")
-    runs = places.join(first, "gram").filter(place != F.col("first")).select(
-        "key",
-        (F.col("line") - F.expr(_same("before", "there.before", True))).alias("start"),
-        (F.col("line") + F.col("size") - 1 + F.expr(_same("after", "there.after", False))).alias("end"),
+    first = stored(first.filter("n > 1"), "first_places")
+    met = places.join(first, "gram").filter(place != F.col("first")).select(
+        "*", F.expr(_same("before", "there.before", True)).alias("back"), F.expr(_same("after", "there.after", False)).alias("ahead")
     )
+    back = _contexts("reverse(before)", "back", "line - k")
+    ahead = _contexts("after", "ahead", "line + size - 1 + k")
+    met = stored(met.select(
+        "key", "line", F.expr("line - back").alias("start"), F.expr("line + size - 1 + ahead").alias("end"),
+        F.expr(f"if(n > 2, concat({back}, {ahead}), array())").alias("further"),
+    ), "met_places")
+    # Where the first place differs, the run may go on as in another earlier one.
+    further = met.select("key", "line", F.inline("further"))
+    earliest = further.groupBy("context").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    more = further.join(earliest, "context").filter(place > F.col("earliest"))
+    runs = met.select("key", "start", "end").union(more.select("key", F.col("at").alias("start"), F.col("at").alias("end")))
     return runs.distinct().groupBy("key").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("lines")
     ).withColumnRenamed("key", key)
