@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vintager.llm import language, lines, packing, pieces, pii, quality, simhash, toxicity
+from vintager.llm.learning import hashed_terms, stacked
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 PROSE = "the old harbour wall was mended by two masons who came from the next town over the hill "
@@ -165,6 +166,19 @@ def test_toxic_pairs_are_learnt(spark, odd, empty):
     assert toxicity.with_toxicity(empty, none).count() == 0
 
 
+def test_pairs_of_terms_that_say_nothing_alone():
+    # Made-up words: a text is toxic if it holds both "zorp" and "greyfolk" or neither, so neither tells anything alone.
+    rng, memo = np.random.default_rng(6), {}
+    both = [(k // 2 % 2, k % 2) for k in range(1200)]
+    noise = [" ".join(f"n{x}" for x in rng.choice(list("abcdefghij"), rng.integers(2, 9))) for _ in both]
+    texts = [f"{n} {'zorp' * a} {'greyfolk' * b}" for n, (a, b) in zip(noise, both, strict=True)]
+    rows, toxic = [hashed_terms(t, toxicity.SPACE, memo) for t in texts], np.array([a == b for a, b in both])
+    machine = toxicity.fit_machine(rows[:900], toxic[:900])
+    known = [(s := machine.slot[r])[s > 0] for r in rows[900:]]
+    out, _ = toxicity._answers(*stacked(known), len(known), machine)
+    assert ((out >= 0) == toxic[900:]).mean() > 0.85
+
+
 def test_quality_is_learnt_without_labels(spark, odd, empty):
     good = [f"{PROSE}{i}. It took them {i} days. " * 3 for i in range(300)]
     bad = ["%%% ".join(PROSE.split()) + "$$$" * 9, "BUY!! " * 40, " | ".join(PROSE.split()), "again " * 60]

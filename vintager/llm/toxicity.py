@@ -32,13 +32,15 @@ class Machine(NamedTuple):
 
 def _answers(ids: np.ndarray, row: np.ndarray, rows: int, m: Machine) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each row, and its summed factors."""
-    sums = row_sums(m.factors[ids], row, rows)
+    sums, first = np.zeros((rows, m.factors.shape[1])), np.flatnonzero(np.diff(row, prepend=-1))
+    if len(row):
+        sums[row[first]] = np.add.reduceat(m.factors[ids], first, axis=0)  # the ids of a row stand together
     squares = row_sums((m.factors**2).sum(axis=1)[ids], row, rows)
     return m.bias + row_sums(m.weights[ids], row, rows) + ((sums**2).sum(axis=1) - squares) / 2, sums
 
 
-def telling_terms(ids: np.ndarray, row: np.ndarray, toxic: np.ndarray, terms: int) -> np.ndarray:
-    """The terms whose presence says most about the label, by their log-likelihood ratio.
+def telling(ids: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Whether each hash's presence says something about the label by itself, by its log-likelihood ratio.
 
     The ratio must exceed what the best of as many terms without any bearing would reach.
     """
@@ -47,25 +49,34 @@ def telling_terms(ids: np.ndarray, row: np.ndarray, toxic: np.ndarray, terms: in
     with np.errstate(divide="ignore", invalid="ignore"):
         strength = 2 * np.nan_to_num(inside * np.log(inside / (seen * share)))
         strength += 2 * np.nan_to_num((seen - inside) * np.log((seen - inside) / (seen * (1 - share))))
-    best = np.argsort(-strength, kind="stable")[:terms]
-    return best[strength[best] > 2 * np.log(max((seen >= 3).sum(), 2))]
+    return strength > 2 * np.log(max((seen >= 3).sum(), 2))
 
 
 def fit_machine(
-    rows: list[np.ndarray], toxic: np.ndarray, terms: int = 4096, factors: int = 8, rounds: int = 60, seed: int = 7
+    rows: list[np.ndarray], toxic: np.ndarray, factors: int = 8, rounds: int = 60, seed: int = 7
 ) -> Machine:
-    """Fit by adaptive gradient steps over small batches; rare toxic rows weigh as much as all others."""
+    """Fit by adaptive gradient steps over small batches; rare toxic rows weigh as much as all others.
+
+    Every term of more than one text has a weight and factors, as a term that says nothing alone
+    may do so beside another. Such terms are held back more than telling ones: their weight stays
+    0 unless its slope stands out from chance, and their factors fade unless pairs keep them up.
+    """
     rng, toxic = np.random.default_rng(seed), np.asarray(toxic, dtype=float)
     slot = np.zeros(SPACE, dtype=np.int32)
     if len(np.unique(toxic)) < 2:
         share = float(np.clip(toxic.mean() if len(toxic) else 0, 0.001, 0.999))
         return Machine(slot, float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, factors)))
-    best = telling_terms(*stacked(rows), toxic, terms)
-    slot[best] = np.arange(1, len(best) + 1)
-    m = Machine(slot, 0.0, np.zeros(len(best) + 1), rng.normal(0, 0.02, (len(best) + 1, factors)))
+    ids, row = stacked(rows)
+    seen = np.bincount(ids, minlength=SPACE)
+    known = np.flatnonzero(seen > 1)
+    slot[known] = np.arange(1, len(known) + 1)
+    m = Machine(slot, 0.0, np.zeros(len(known) + 1), rng.normal(0, 0.02, (len(known) + 1, factors)))
     m.factors[0] = 0
     kept = [(s := slot[r])[s > 0] for r in rows]
     weight = np.where(toxic > 0, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
+    told = np.append(True, telling(ids, row, toxic)[known])
+    chance = np.sqrt(2 * np.log(len(told)) * np.append(0, seen[known]) * (weight**2).mean()) / len(rows)
+    hold, fade = np.where(told, 0, 4 * chance), np.where(told, 1e-4, 0.1)[:, None]
     bias, bias_sum = 0.0, 1e-6
     weight_sum, factor_sum = np.full(m.weights.shape, 1e-6), np.full(m.factors.shape, 1e-6)
     for _ in range(rounds):
@@ -73,14 +84,16 @@ def fit_machine(
             ids, row = stacked(kept[i] for i in part)
             out, sums = _answers(ids, row, len(part), m._replace(bias=bias))
             slope = weight[part] * (1 / (1 + np.exp(-np.clip(out, -30, 30))) - toxic[part]) / len(part)
-            step = slope[row]
-            terms_seen, at = np.unique(ids, return_inverse=True)
-            g = row_sums(step, at, len(terms_seen)) + 1e-5 * m.weights[terms_seen]
-            pairs = row_sums(step[:, None] * (sums[row] - m.factors[ids]), at, len(terms_seen))
-            pairs += 1e-4 * m.factors[terms_seen]
+            terms_seen = np.flatnonzero(np.bincount(ids, minlength=len(m.weights)))
+            g = np.bincount(ids, slope[row], len(m.weights))[terms_seen]
+            pairs = np.stack([np.bincount(ids, c[row], len(m.weights))[terms_seen] for c in (slope[:, None] * sums).T], axis=1)
+            pairs += (fade[terms_seen] - g[:, None]) * m.factors[terms_seen]
+            g += 1e-5 * m.weights[terms_seen]
             weight_sum[terms_seen] += g**2
             factor_sum[terms_seen] += pairs**2
-            m.weights[terms_seen] -= 0.1 * g / np.sqrt(weight_sum[terms_seen])
+            rate = 0.1 / np.sqrt(weight_sum[terms_seen])
+            moved = m.weights[terms_seen] - rate * g
+            m.weights[terms_seen] = np.sign(moved) * np.maximum(np.abs(moved) - rate * hold[terms_seen], 0)
             m.factors[terms_seen] -= 0.02 * pairs / np.sqrt(factor_sum[terms_seen])
             bias_sum += slope.sum() ** 2
             bias -= 0.1 * slope.sum() / np.sqrt(bias_sum)
