@@ -190,6 +190,15 @@ def test_quality_is_learnt_without_labels(spark, odd, empty):
     assert quality.with_quality(empty, quality.learn_quality(empty)).count() == 0
 
 
+def test_quality_counts_all_of_a_long_word():
+    # Made-up text without spaces: the same beginning, then clean or junk.
+    start = "漢字" * 30
+    clean, junk = start + "漢字仮名。" * 60, start + "%$#|" * 75
+    assert quality.votes(clean) != quality.votes(junk)
+    (a, x), (b, y) = (quality.shapes(t, {}) for t in (clean, junk))
+    assert set(a) != set(b) and x.sum() >= 1 and y.sum() >= 1
+
+
 # The addresses and numbers below are made up for the test.
 PERSONAL = [
     "a@b.c_x@d.e", "@a.b x@y", "a@@b.c mail a@b@c.d.", "1.2.3.4.5.6.7.8", "256.1.1.1 255.1.1.01", "4539 1488 0343 6467 0",

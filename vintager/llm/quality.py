@@ -25,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 from vintager.llm.learning import bounded_sample, row_sums, stacked
 
 SPACE = 1 << 15
+PART = 40
 FINE, JUNK, SILENT = 0, 1, 2
 # Limits of each labeller's measure: fine up to the first, junk from the second, silent between.
 LABELLERS = {
@@ -33,7 +34,7 @@ LABELLERS = {
     "shouting": (0.02, 0.15),  # ! and ? for each word
     "bars": (0.01, 0.1),  # | for each word
     "repeats": (0.02, 0.2),  # share of words that equal the word before
-    "endless": (30.0, 150.0),  # words for each . ! or ?
+    "endless": (30.0, 150.0),  # words for each . ! or ?, wide ones included
 }
 _COMMON = np.frombuffer(b".,;:'\"()-!?|", dtype=np.uint8)
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
@@ -44,9 +45,17 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
+def _words(text: str | None) -> list[str]:
+    """The words of a text; longer ones, as in scripts without spaces, in parts of ``PART`` characters."""
+    words = (text or "").split()
+    if max(map(len, words), default=0) <= PART:
+        return words
+    return [word[at : at + PART] for word in words for at in range(0, len(word), PART)]
+
+
 def votes(text: str | None) -> str:
     """One digit for each labeller; a text of under five words gets no votes."""
-    raw, words = (text or "").encode("utf-8", "surrogatepass"), (text or "").split()
+    raw, words = (text or "").encode("utf-8", "surrogatepass"), _words(text)
     if len(words) < 5:
         return str(SILENT) * len(LABELLERS)
     seen = np.bincount(np.frombuffer(raw, dtype=np.uint8), minlength=256)
@@ -58,7 +67,7 @@ def votes(text: str | None) -> str:
         (seen[33] + seen[63]) / len(words),
         seen[124] / len(words),
         sum(map(operator.eq, words, words[1:])) / len(words),
-        len(words) / (seen[46] + seen[33] + seen[63] + 1),
+        len(words) / (seen[46] + seen[33] + seen[63] + sum(map(text.count, "。！？")) + 1),
     )
     limits = zip(measures, LABELLERS.values(), strict=True)
     return "".join(str(FINE if m <= low else JUNK if m >= high else SILENT) for m, (low, high) in limits)
@@ -98,12 +107,12 @@ def shapes(text: str | None, memo: dict[str, int]) -> tuple[np.ndarray, np.ndarr
     """
     if len(memo) > 500_000:
         memo.clear()
-    words = (text or "").split()
+    words = _words(text)
     found: Counter[int] = Counter()
     for word, n in Counter(words).items():
         shape = memo.get(word)
         if shape is None:
-            plain = "".join("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in word[:40])
+            plain = "".join("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in word)
             shape = memo[word] = 1 + xxh3_64_intdigest(_RUN.sub(r"\1", plain).encode("utf-8", "surrogatepass")) % (SPACE - 1)
         found[shape] += n
     if again := sum(map(operator.eq, words, words[1:])):
