@@ -224,6 +224,10 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def test_written_addresses_are_proposed_by_themselves():
+    assert pii.proposals("ann at mail.org") == [(0, 0, 15)]  # made up for the test
+
+
 def test_fixed_formats_and_free_spellings(spark, odd, empty):
     for text in PERSONAL:
         assert [tuple(s) for s in pii.fixed_spans(text)] == plain_spans(text)

@@ -99,7 +99,7 @@ def fixed_spans(text: str) -> list[Span]:
 def proposals(text: str) -> list[tuple[int, int, int]]:
     """(free kind, start, end) of everything that might be personal data in a freer spelling."""
     found = [(2 if i else 1, *m.span()) for i in (0, 1) for m in _PROPOSALS[i + 1].finditer(text)]
-    if "@" in text or "at" in text and ("dot" in text or "(at)" in text or "[at]" in text):
+    if "@" in text or "at" in text:
         found += [(0, *m.span()) for m in _PROPOSALS[0].finditer(text)]
     return found
 
