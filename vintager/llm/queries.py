@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import embedding_dedup, language, lines, neighbours, packing, pieces, pii, quality, simhash, toxicity
+from vintager.llm import (
+    embedding_dedup, language, lines, neighbours, packing, phrases, pieces, pii, quality, rules, simhash, toxicity, whitening,
+)
 
 
 def _table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -101,3 +103,31 @@ def encoded_pieces(spark: SparkSession, store_dir: str) -> DataFrame:
     docs = _table(spark, store_dir, "documents").select("doc_id", "text")
     encoded = pieces.with_pieces(docs, _vocabulary("piece_bpe_32k.model")).drop("text")
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")
+
+
+def whitened_embeddings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions in which the table varies most.
+
+    ``deviation`` is null where it passes 64 bits; ``exact_deviation`` has it in any case.
+    """
+    found = whitening.whiten_vectors(_table(spark, store_dir, "embeddings"), components=16)
+    return found.select(
+        "vec_id", "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", "explained",
+        "identity_error", F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def documents_by_rules(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Measures of every document, the rules that it breaks, and whether it is kept."""
+    docs = _table(spark, store_dir, "documents").select("doc_id", "text")
+    found = rules.with_quality_rules(docs).select("doc_id", "rules.measures.*", "rules.failed")
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.arrays_overlap("failed", F.array(F.lit("few_words"), F.lit("repeated_words"))).alias("base_failed"),
+        (F.size("failed") == 0).alias("kept"), "failed",
+    )
+
+
+def common_phrases(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language of the documents."""
+    return phrases.collocations(_table(spark, store_dir, "documents"), longest=3, least=10, covered=50, top=2000)
