@@ -67,6 +67,18 @@ def test_packing_knows_added_tokens(spark, vocabularies):
         assert np.frombuffer(got.loc[i, "ids"], "<u4").tolist() == [*coder.encode(text, add_special_tokens=False).ids, 0]
 
 
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_packing_takes_a_million_blanks_in_a_row(spark, vocabularies, blank):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
+    text = "a<|endoftext|>" + blank * 1_000_000 + "b"
+    docs = spark.createDataFrame([(1, text, None, None)], SCHEMA)
+    got = packing.pack_documents(docs, os.path.join(vocabularies, "byte_bpe_50k.tiktoken")).toPandas().sort_values("start")
+    ids = np.frombuffer(b"".join(got["ids"]), "<u4").tolist()
+    assert ids == [*coder.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_pieces_match_the_library_and_decode(odd, empty, vocabularies):
     from sentencepiece import SentencePieceProcessor
 

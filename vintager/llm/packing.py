@@ -19,6 +19,7 @@ import json
 import os
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # How the vocabulary's tokenizer splits text into pieces before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,12 +108,9 @@ def deal_steps(sizes: list[int], step_tokens: int) -> list[int]:
     return dealt
 
 
-def added_tokens(vocabulary: str) -> dict[str, int]:
-    """Tokens that stand for a whole string, such as ``<|endoftext|>``: those of the JSON file beside the vocabulary."""
-    path = os.path.splitext(vocabulary)[0] + ".json"
-    if not os.path.exists(path):
-        return {}
-    with open(path, encoding="utf-8") as file:
+def added_tokens(tokenizer: str) -> dict[str, int]:
+    """Tokens that stand for a whole string, such as ``<|endoftext|>``."""
+    with open(tokenizer, encoding="utf-8") as file:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
@@ -122,6 +121,26 @@ def read_vocabulary(path: str, added: dict[str, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+class Coder:
+    """Encodes texts with the fast reader of a vocabulary, or with the tokenizer itself where that gives up."""
+
+    def __init__(self, vocabulary: str, tokenizer: str | None = None) -> None:
+        self.tokenizer = tokenizer
+        self.fast = read_vocabulary(vocabulary, added_tokens(tokenizer) if tokenizer else {})
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        return Tokenizer.from_file(self.tokenizer)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern cannot match about a million white-space characters in a row
+            if not self.tokenizer:
+                raise
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: str,
@@ -136,8 +155,9 @@ def pack_documents(
 
     A document is the ids of its whole text followed by ``end_id``; null texts count as
     empty. ``vocabulary`` is a driver-side file of byte-pair ranks, which Spark hands to the
-    executors; added tokens are read from the tokenizer's JSON file of the same name, if there
-    is one, and count wherever a text holds them. Returns ``key`` and
+    executors together with the tokenizer's JSON file of the same name, if there is one. That
+    file's added tokens count wherever a text holds them, and texts with a million white-space
+    characters in a row can only be encoded with it. Returns ``key`` and
 
     - ``start``, ``length``, ``ids``: the piece's place in its document and its ids as
       little-endian unsigned 32-bit integers; ``doc_tokens``: the document's length;
@@ -148,12 +168,14 @@ def pack_documents(
     documents of their own, other columns are ignored, and an empty table gives no rows.
     ``docs`` should be read from files, so that a task that runs again sees the same rows.
     """
-    name = vocabulary.rsplit("/", 1)[-1]
-    docs.sparkSession.sparkContext.addFile(vocabulary)
-    sizes, added = sorted(tiers), added_tokens(vocabulary)
+    tokenizer = os.path.splitext(vocabulary)[0] + ".json"
+    files = [vocabulary, tokenizer] if os.path.exists(tokenizer) else [vocabulary]
+    for file in files:
+        docs.sparkSession.sparkContext.addFile(file)
+    names, sizes = [os.path.basename(file) for file in files], sorted(tiers)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = read_vocabulary(SparkFiles.get(name), added)
+        coder = Coder(*[SparkFiles.get(name) for name in names])
         shelf, full = Shelf(), []
         first = TaskContext.get().partitionId() << 33
         sequences = groups = first
@@ -186,7 +208,7 @@ def pack_documents(
         for batch in batches:
             kind = batch.schema.types[0]
             for doc, words in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.append(coder.encode_to_numpy(words.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(coder.encode(words.as_py() or ""), end_id).astype("<u4")
                 n, doc, at = len(ids), doc.as_py(), 0
                 for at in range(0, n - sizes[-1] + 1, sizes[-1]):
                     full.append((sizes[-1], [Piece(doc, at, ids[at : at + sizes[-1]], n)]))

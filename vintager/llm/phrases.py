@@ -185,7 +185,7 @@ def _batches(lang: str, phrases: object, times: object) -> Iterator[pa.RecordBat
     yield from pa.table(columns, names=["lang", "phrase", "times"]).to_batches(max_chunksize=10_000)
 
 
-def count_phrases(docs: DataFrame, length: int, mark: Marks | None, shard_bytes: int = 12_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, length: int, mark: Marks | None, shard_bytes: int = 8_000_000) -> DataFrame:
     """Count phrases of one length over all rows of (lang, text as bytes).
 
     ``mark`` holds the frequent phrases that are one word shorter. A shard has the texts of one
