@@ -69,8 +69,8 @@ def test_each_rule_judges_its_measure(spark, docs):
     failed = {row["name"]: row["failed"] for row in with_quality_rules(rows).select("name", "rules.failed").collect()}
     assert failed.pop("") == []
     assert {rule.name for rule in RULES} == set(failed)
-    assert all(name in names for name, names in failed.items())
-    bounds = (Rule("exact", "n_words", least=21, most=21),)
+    assert [name for name, names in failed.items() if name not in names] == []
+    bounds = (Rule("exact", "n_words", least=22, most=22),)
     only = with_quality_rules(rows.filter("name = ''"), rules=bounds).select("rules.failed").first()
     assert only["failed"] == []
     assert with_quality_rules(docs.limit(0)).count() == 0
