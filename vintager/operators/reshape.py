@@ -125,3 +125,21 @@ def fill_down(df: DataFrame, partition: list[str], order: str, value: str, out:
     """Blank cells inherit the nearest non-NULL value above them (by row number)."""
     block = F.floor(F.col(order) / F.lit(block_rows)).cast("long")
     return carry_forward(df, partition, [order], value, out, block)
+
+
+def number_runs(df: DataFrame, partition: list[str], order: list[str], value: str, out: str, block: Column) -> DataFrame:
+    """Number the unbroken runs of equal ``value`` within ``partition`` from 1, in ``order``.
+
+    Works in blocks, as ``carry_forward`` does: the value before each row tells where a run
+    starts, starts are counted by block, and each block adds the counts of those before it.
+    """
+    df = df.withColumn("_value", F.struct(F.col(value)))
+    df = carry_forward(df, partition, order, "_value", "_before", block, include_current=False)
+    starts = F.when(F.col("_before").eqNullSafe(F.col("_value")), 0).otherwise(1)
+    df = df.withColumns({"_start": starts, "_block": block})
+    earlier = Window.partitionBy(*partition).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(*partition, "_block").agg(F.sum("_start").alias("_starts"))
+    offsets = offsets.select(*partition, "_block", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*partition, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = df.join(offsets, [*partition, "_block"]).withColumn(out, F.col("_offset") + F.sum("_start").over(within))
+    return counted.drop("_value", "_before", "_start", "_block", "_offset")

@@ -65,6 +65,7 @@ def decoded_snapshots(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("watched"), F.lit(False)).alias("watched"),
         F.sha2(fingerprint_text(F.col("p.blocks"), F.col("p.page_text")), 256).alias("content_hash"),
         (F.size("p.blocks") > 0).alias("matched"),
+        F.col("p.heading").alias("heading"),
         download_links(F.col("p.hrefs"), F.col("page_url")).alias("download_links"),
         release_label(F.col("date_selector"), F.col("p.date_texts")).alias("release_label"),
         next_release(F.col("p.next_texts")).alias("next_release"),
@@ -162,9 +163,12 @@ def page_state_from(decoded: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+SIGHTING_COLUMNS = ["page_url", "fetched_at", "site", "dataset", "download_links"]
+
+
 def discovered_files_from(decoded: DataFrame) -> DataFrame:
     """One row per link ever listed, with first and last sighting and soft removal."""
-    snaps = decoded.select("snapshot_id", "page_url", "fetched_at", "site", "dataset", "download_links")
+    snaps = decoded.select("snapshot_id", *SIGHTING_COLUMNS)
     snaps = next_in_page(snaps, "fetched_at", "next_fetched_at")
     sightings = snaps.select(
         "snapshot_id", "page_url", "fetched_at", "site", "dataset", "next_fetched_at",

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintager.session import scratch_dir
+
 MANIFEST = "_versions"
 MANIFEST_SCHEMA = "table string, version long, path string, written_at timestamp"
 
@@ -67,6 +69,17 @@ def write_version(
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the checkpoint folder and read it back.
+
+    Jobs that use a table several times compute it once this way, and a lost executor costs
+    no more than reading it again.
+    """
+    path = f"{scratch_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_log(df: DataFrame, store: str, log: str, run: int) -> str:
     """Append rows to a log table under a per-run folder (re-running a run replaces only its own rows)."""
     path = f"{store}/{log}/run={run}"

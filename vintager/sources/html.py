@@ -2,7 +2,8 @@
 
 One executor-side pass per page (an Arrow-batched pandas UDF) parses the HTML with
 the standard library's tolerant parser and returns plain arrays: the text of the
-elements matching the watched selectors, the whole-page text, every anchor href,
+elements matching the watched selectors, the heading of the first of them, the
+whole-page text, every anchor href,
 the candidates for a "next release" line and the tables that follow a
 "future release dates" line. Every rule over those arrays (hashing, link
 resolution, label choice, calendar columns) is a Spark expression elsewhere.
@@ -51,6 +52,7 @@ _SIMPLE_SELECTOR = re.compile(r"^[A-Za-z0-9_-]*(\.[A-Za-z0-9_-]+)*$")
 PAGE_PARTS = T.StructType(
     [
         T.StructField("blocks", T.ArrayType(T.StringType())),
+        T.StructField("heading", T.StringType()),
         T.StructField("page_text", T.StringType()),
         T.StructField("hrefs", T.ArrayType(T.StringType())),
         T.StructField("date_texts", T.ArrayType(T.StringType())),
@@ -159,6 +161,17 @@ def stripped_text(node) -> str:
     return "".join(t.strip() for t in _texts(node) if t.strip())
 
 
+def block_heading(node) -> str | None:
+    """Text of the first ``h2`` inside an element; without one, the element's first line that is not blank."""
+    todo = [node]
+    while todo:
+        item = todo.pop()
+        if item.tag == "h2" and item is not node:
+            return "".join(_texts(item)).strip()
+        todo.extend(c for c in reversed(item.children) if not isinstance(c, str))
+    return next((line.strip() for line in "".join(_texts(node)).splitlines() if line.strip()), None)
+
+
 def parse_selector(selector: str):
     """'div.a b' -> [('div', {'a'}), ('b', set())]; ValueError for other syntax."""
     parts = []
@@ -220,7 +233,7 @@ def _table_rows(table) -> list[list[str]]:
 
 def decode_page(html: str | None, content_selector: str | None, date_selector: str | None) -> dict:
     """All parts of one page; see PAGE_PARTS."""
-    empty = {"blocks": [], "page_text": None, "hrefs": [], "date_texts": [], "next_texts": [], "tables": [],
+    empty = {"blocks": [], "heading": None, "page_text": None, "hrefs": [], "date_texts": [], "next_texts": [], "tables": [],
              "error": None}
     if html is None:
         return empty
@@ -232,7 +245,9 @@ def decode_page(html: str | None, content_selector: str | None, date_selector: s
     out["page_text"] = stripped_text(tree.root)
     if content_selector:
         try:
-            out["blocks"] = [stripped_text(n) for n in select(tree, parse_selector(content_selector))]
+            blocks = select(tree, parse_selector(content_selector))
+            out["blocks"] = [stripped_text(n) for n in blocks]
+            out["heading"] = block_heading(blocks[0]) if blocks else None
         except ValueError as exc:
             errors.append(str(exc))
     if date_selector:
