@@ -45,6 +45,18 @@ def first_row_where(rows: DataFrame, cond: Column, name: str) -> DataFrame:
     return rows.filter(cond).groupBy(*SHEET_KEY).agg(F.min("row_idx").alias(name))
 
 
+def last_rows(rows: DataFrame, cond: Column, n: int, name: str, block_rows: int = 4096) -> DataFrame:
+    """Per sheet, the number of the ``n``-th row from its end that satisfies ``cond``: (path, sheet_idx, <name>).
+
+    The last rows of each block are found first, then those of the sheet among them, so no
+    sheet is sorted or gathered whole. A sheet with fewer such rows gives its first one.
+    """
+    last = F.slice(F.sort_array(F.flatten(F.collect_list("_last")), asc=False), 1, n)
+    found = rows.filter(cond).select(*SHEET_KEY, F.floor(F.col("row_idx") / block_rows).alias("_block"), F.array("row_idx").alias("_last"))
+    blocks = found.groupBy(*SHEET_KEY, "_block").agg(last.alias("_last"))
+    return blocks.groupBy(*SHEET_KEY).agg(last.alias("_last")).select(*SHEET_KEY, F.element_at("_last", -1).alias(name))
+
+
 def period_columns(header: Column, first_col: Column | int, fmt=format_period) -> Column:
     """array<struct<col_idx, period>> of the non-blank header cells from ``first_col`` on."""
     first = first_col if isinstance(first_col, Column) else F.lit(first_col)

@@ -88,8 +88,9 @@ def load_dataset(ledger_dataset: F.Column) -> F.Column:
 
 def file_results_from(rows: DataFrame, ledger: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
     """One row per landed file: dataset, whether it was routed, its fact count and status."""
+    fault = F.col("error") if "error" in ledger.columns else F.lit(None).cast("string")
     files = landed(ledger).select(
-        "fetch_id", "path", "filename", load_dataset(F.col("dataset")).alias("dataset")
+        "fetch_id", "path", "filename", load_dataset(F.col("dataset")).alias("dataset"), fault.alias("error")
     )
     decoded = rows.select("path").distinct().withColumn("has_rows", F.lit(True))
     counts = _union(*[f.select("path") for f in facts.values()]).groupBy("path").agg(
@@ -102,7 +103,7 @@ def file_results_from(rows: DataFrame, ledger: DataFrame, facts: dict[str, DataF
     )
     records = F.when(routed, F.coalesce(F.col("n_facts"), F.lit(0))).otherwise(F.lit(0)).cast("long")
     out = out.select("fetch_id", "path", "dataset", routed.alias("routed"), records.alias("records"),
-                     F.coalesce(F.col("has_rows"), F.lit(False)).alias("has_rows"))
+                     F.coalesce(F.col("has_rows"), F.lit(False)).alias("has_rows"), "error")
     status = (
         F.when(F.col("records") > 0, F.lit("loaded"))
         .when(F.col("routed"), F.lit("empty"))
@@ -138,7 +139,7 @@ def ingest(
     )
     tables.append_log(events, store_dir, "run_events/start", run_id)
 
-    facts = {name: spec.facts(rows, ledger).persist() for name, spec in FACT_TABLES.items()}
+    facts = {name: tables.written(spec.facts(rows, ledger), spec.table) for name, spec in FACT_TABLES.items()}
     results = file_results_from(rows, ledger, facts)
     results_path = tables.append_log(results.withColumn("run_id", F.lit(run_id).cast("long")), store_dir,
                                      "file_results", run_id)
@@ -169,7 +170,8 @@ def ingest(
     tables.append_log(log, store_dir, "file_log", run_id)
     quarantine = results.filter(~F.col("routed") | (F.col("records") == 0)).select(
         F.lit(run_id).cast("long").alias("scrape_run_id"), "fetch_id", "path", "dataset",
-        F.when(~F.col("routed") & F.col("has_rows"), F.lit("no loader for dataset or filename"))
+        F.when(F.col("error").isNotNull(), F.concat(F.lit("cannot be read: "), F.col("error")))
+        .when(~F.col("routed") & F.col("has_rows"), F.lit("no loader for dataset or filename"))
         .when(~F.col("routed"), F.lit("not decoded: no rows"))
         .otherwise(F.lit("no facts in file")).alias("reason"),
         stamp.alias("quarantined_at"),
@@ -182,11 +184,16 @@ def ingest(
         events.schema,
     )
     tables.append_log(finish, store_dir, "run_events/finish", run_id)
-    for f in facts.values():
-        f.unpersist()
     return results.select(*RESULT_COLUMNS)
 
 
+def not_loaded(spark: SparkSession, files: DataFrame, store_dir: str) -> DataFrame:
+    """Rows of ``files`` whose ``path`` no earlier load into the store has taken in."""
+    if tables.latest_version(spark, store_dir, "dataset_notes") is None:
+        return files
+    return files.join(tables.read_log(spark, store_dir, "file_results").select("path"), "path", "left_anti")
+
+
 def current_notes(spark: SparkSession, store_dir: str) -> DataFrame:
     """Notes by (dataset, file type, source type) with text and tables, from all files ever loaded.
 
@@ -204,7 +211,7 @@ def ingest_due(
     as_of: dt.date = calendar.DEFAULT_AS_OF,
     run_id: int = 0,
 ) -> DataFrame:
-    """Refresh the calendar, load only datasets with a due release, and mark those releases.
+    """Refresh the calendar, load the new files of datasets with a due release, and mark those releases.
 
     Marks of earlier runs on the same store are carried over, so each run takes the next due
     release. A run id that the store has seen is refused, since its results would be skipped.
@@ -220,7 +227,7 @@ def ingest_due(
     rows, ledger = store.sheet_rows(spark, root), store.file_ledger(spark, root)
     at = dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc)
     if due:
-        ingest(spark, rows, ledger, store_dir, run_id, at, datasets=due)
+        ingest(spark, rows, not_loaded(spark, landed(ledger), store_dir), store_dir, run_id, at, datasets=due)
     loaded = calendar.loaded_datasets(ledger, rows, as_of)
     marked = calendar.mark_processed_from(cal, first, loaded, as_of, run_id)
     path = tables.write_version(marked, store_dir, "publication_calendar_marked", run_id)

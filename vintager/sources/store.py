@@ -10,6 +10,7 @@ tables are:
   page_snapshots  one row per fetch of a watched page, with its HTML
   seed_files      the configured file catalogue
   warehouse_obs   the existing conformed observation table
+  workbook_files  the bytes of newly landed workbooks (path, landed_at, content)
 """
 
 from __future__ import annotations
@@ -51,3 +52,7 @@ def seed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_obs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "warehouse_obs")
+
+
+def workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "workbook_files")

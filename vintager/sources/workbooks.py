@@ -56,6 +56,7 @@ ARROW_SCHEMA = pa.schema(
 )
 
 ROWS_PER_BATCH = 4096
+CELLS_PER_BATCH = 400_000  # wide sheets leave in fewer rows
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -171,36 +172,46 @@ def _cell_value(c, shared: list[str], date_styles: set[int], epoch: dt.datetime)
     return None, num, None
 
 
-def _sheet_rows(zf: zipfile.ZipFile, part: str, shared, date_styles, epoch) -> tuple[int, list[tuple[int, dict]]]:
-    """(sheet width, [(row_idx, {col_idx: (text, num, ts)})]) of one worksheet part."""
-    width, height = 0, 0
-    rows: list[tuple[int, dict]] = []
+def _sheet_parts(zf: zipfile.ZipFile, part: str, shared, date_styles, epoch) -> Iterator[tuple[int, int, int, dict]]:
+    """(height, width, row_idx, {col_idx: (text, num, ts)}) for each row of a worksheet part.
+
+    A sheet reaches to its last row with a value, and is as wide as its cells with values or as
+    it declares, which comes as a row of index -1: writers leave formatted empty cells far below
+    and beside the data. Rows are dropped once they are read.
+    """
+    row_no = -1
     with zf.open(part) as stream:
-        row_no = -1
-        for _, el in ElementTree.iterparse(stream, events=("end",)):
-            if el.tag == _q("dimension"):
-                ref = el.get("ref", "")
-                last = _CELL_REF.fullmatch(ref.split(":")[-1])
+        for event, el in ElementTree.iterparse(stream, events=("start", "end")):
+            if event == "start":
+                if el.tag == _q("sheetData"):
+                    data = el
+            elif el.tag == _q("dimension"):
+                last = _CELL_REF.fullmatch(el.get("ref", "").split(":")[-1])
                 if last:
-                    width = max(width, _column_index(last.group(1)) + 1)
-                    height = max(height, int(last.group(2)))
+                    yield 0, _column_index(last.group(1)) + 1, -1, {}
             elif el.tag == _q("row"):
-                row_no = int(el.get("r")) - 1 if el.get("r") else row_no + 1
-                cells = {}
-                col_no = -1
+                before, row_no = row_no, int(el.get("r")) - 1 if el.get("r") else row_no + 1
+                if row_no <= before:
+                    raise ValueError(f"row {row_no + 1} after row {before + 1} in {part}")
+                cells, col_no = {}, -1
                 for c in el.iter(_q("c")):
                     ref = _CELL_REF.fullmatch(c.get("r", ""))
                     col_no = _column_index(ref.group(1)) if ref else col_no + 1
                     value = _cell_value(c, shared, date_styles, epoch)
                     if value != (None, None, None):
                         cells[col_no] = value
-                    width = max(width, col_no + 1)
-                rows.append((row_no, cells))
-                height = max(height, row_no + 1)
-                el.clear()
-    # Rows absent from the XML are blank rows; every row is padded to the sheet width.
-    by_row = dict(rows)
-    return width, [(r, by_row.get(r, {})) for r in range(height)]
+                yield (row_no + 1 if cells else 0), max(cells, default=-1) + 1, row_no, cells
+                data.clear()
+
+
+def _padded_rows(parts: Iterator[tuple[int, int, int, dict]], height: int) -> Iterator[tuple[int, dict]]:
+    """Every row up to ``height``: rows absent from the XML are blank rows."""
+    after = 0
+    for _, _, row_idx, cells in parts:
+        if after <= row_idx < height:
+            yield from ((blank, {}) for blank in range(after, row_idx))
+            yield row_idx, cells
+            after = row_idx + 1
 
 
 def _batch(columns: dict[str, list]) -> pa.RecordBatch:
@@ -212,36 +223,41 @@ def _empty_columns() -> dict[str, list]:
 
 
 def decode_file(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of the sheet rows of one workbook, or one error row."""
+    """Arrow batches of the sheet rows of one workbook, or one error row.
+
+    The file is read twice: once in full, to measure its sheets and to find any fault, and
+    once to emit rows. So no row of a broken file gets out, and only one batch is held in memory.
+    """
     filename = unquote(path.rstrip("/").rsplit("/", 1)[-1])
     cols = _empty_columns()
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+    with io.BytesIO(content) as stream:
+        try:
+            zf = zipfile.ZipFile(stream)
             sheets, date1904 = _sheets(zf)
-            shared = _shared_strings(zf)
-            date_styles = _date_styles(zf)
-            epoch = EPOCH_1904 if date1904 else EPOCH_1900
-            decoded = [(name, *_sheet_rows(zf, part, shared, date_styles, epoch)) for name, part in sheets]
-    except Exception as exc:  # any undecodable file becomes an error row
-        cols.update(path=[path], filename=[filename], sheet_idx=[None], sheet_name=[None], row_idx=[None],
-                    n_cols=[None], cells=[None], error=[f"{type(exc).__name__}: {exc}"])
-        yield _batch(cols)
-        return
-    for sheet_idx, (name, width, rows) in enumerate(decoded):
-        for row_idx, values in rows:
-            cells = []
-            for i in range(width):
-                text, num, ts = values.get(i, (None, None, None))
-                cells.append({"text": text, "num": num, "ts": ts})
-            for key, value in (("path", path), ("filename", filename), ("sheet_idx", sheet_idx),
-                               ("sheet_name", name), ("row_idx", row_idx), ("n_cols", width),
-                               ("cells", cells), ("error", None)):
-                cols[key].append(value)
-            if len(cols["path"]) >= ROWS_PER_BATCH:
-                yield _batch(cols)
-                cols = _empty_columns()
-    if cols["path"]:
-        yield _batch(cols)
+            known = (_shared_strings(zf), _date_styles(zf), EPOCH_1904 if date1904 else EPOCH_1900)
+            sizes = []
+            for _, part in sheets:
+                height = width = 0
+                for rows, columns, _, _ in _sheet_parts(zf, part, *known):
+                    height, width = max(height, rows), max(width, columns)
+                sizes.append((height, width))
+        except Exception as exc:  # any undecodable file becomes an error row
+            cols.update(path=[path], filename=[filename], sheet_idx=[None], sheet_name=[None], row_idx=[None],
+                        n_cols=[None], cells=[None], error=[f"{type(exc).__name__}: {exc}"])
+            yield _batch(cols)
+            return
+        for sheet_idx, ((name, part), (height, width)) in enumerate(zip(sheets, sizes, strict=True)):
+            for row_idx, values in _padded_rows(_sheet_parts(zf, part, *known), height):
+                cells = [dict(zip(("text", "num", "ts"), values.get(i, (None,) * 3), strict=True)) for i in range(width)]
+                for key, value in (("path", path), ("filename", filename), ("sheet_idx", sheet_idx),
+                                   ("sheet_name", name), ("row_idx", row_idx), ("n_cols", width),
+                                   ("cells", cells), ("error", None)):
+                    cols[key].append(value)
+                if len(cols["path"]) * max(width, CELLS_PER_BATCH // ROWS_PER_BATCH) >= CELLS_PER_BATCH:
+                    yield _batch(cols)
+                    cols = _empty_columns()
+        if cols["path"]:
+            yield _batch(cols)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
