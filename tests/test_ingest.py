@@ -96,3 +96,32 @@ def test_due_release_load_marks_the_first_due_release_of_loaded_datasets(spark,
     loaded_due = {(r.dataset, r.site, r.data_period): (r.processed_at, r.scrape_run_id)
                   for r in ingest.ingest_due_releases(spark, root).collect()}
     assert loaded_due == expect
+
+
+def test_covered_releases_follow_the_current_tables(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+
+    def month(text: str | None) -> dt.date | None:
+        for form in ("%B %Y", "%b %Y"):
+            try:
+                return dt.datetime.strptime((text or "").strip(), form).date()
+            except ValueError:
+                pass
+        return None
+
+    latest = {}
+    for name, query in {"ivi": ivi.ivi_latest, "salm": salm.salm_latest, "total_vacancies": tnv.tnv_latest,
+                        "rlmi": rlmi.rlmi_latest, "labour_force_trending": lft.lft_latest}.items():
+        rows = query(spark, root)
+        rated = " OR rating_value IS NOT NULL" if "rating_value" in rows.columns else ""
+        found = {month(r.period) for r in rows.filter("value IS NOT NULL" + rated).select("period").distinct().collect()}
+        latest[name] = max(found - {None}, default=None)
+    expect = {}
+    for r in calendar.due_releases(spark, root).collect():
+        newest, wanted = latest.get("salm" if r.dataset.startswith("salm") else r.dataset), month(r.data_period)
+        covered = bool(newest and wanted and wanted <= newest)
+        expect[(r.dataset, r.site, r.data_period)] = (r.release_date_parsed, newest, covered)
+    got = {(r.dataset, r.site, r.data_period): (r.release_date_parsed, r.latest_loaded, r.covered)
+           for r in ingest.close_covered_releases(spark, root).collect()}
+    assert got == expect
+    assert {covered for *_, covered in got.values()} == {True, False}

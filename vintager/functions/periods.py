@@ -72,3 +72,10 @@ def period_sort_date(period: Column) -> Column:
     """First day of a 'Mon YYYY' label, for ordering periods by time rather than text."""
     code = period_to_month(period)
     return F.when(code.isNotNull(), F.to_date(F.concat(code, F.lit("-01"))))
+
+
+def month_start(text: Column) -> Column:
+    """First day of a month written as name and year, in full or three letters and any case; NULL for other texts."""
+    plain = F.regexp_replace(strip(text), r"(?U)\s+", " ")
+    day = F.when(plain.rlike(r"^[A-Za-z]+ [0-9]{4}$"), F.concat(F.lit("1 "), plain))
+    return F.coalesce(F.try_to_date(day, "d MMMM yyyy"), F.try_to_date(day, "d MMM yyyy"))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintager.functions.classify import parser_key
+from vintager.functions.dates import utc_midnight
+from vintager.functions.periods import month_start
 from vintager.operators.classify import landed
 from vintager.operators.merge import CELL_ORDER, FILE_ORDER, latest_by_key, upsert
 from vintager.plans import calendar, ivi, lft, notes, pages, projections, rlmi, salm, tnv, warehouse
@@ -152,6 +154,7 @@ def ingest(
         if current is not None:
             merged = merged.select(*current.columns)
         tables.write_version(merged, store_dir, spec.table, run_id)
+    tables.write_version(table_summary(spark, store_dir), store_dir, "table_summary", run_id)
 
     titles = warehouse.occupation_titles(facts["ivi"], tables.read_latest(spark, store_dir, "occupation_dimension"))
     dim = warehouse.occupation_levels(titles)
@@ -194,6 +197,24 @@ def not_loaded(spark: SparkSession, files: DataFrame, store_dir: str) -> DataFra
     return files.join(tables.read_log(spark, store_dir, "file_results").select("path"), "path", "left_anti")
 
 
+def table_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Of each current table: its rows, and the latest month (its first day) that has a figure or a rating.
+
+    Loads store this, so that questions about coverage need not scan the tables.
+    """
+    parts = []
+    for name, spec in FACT_TABLES.items():
+        rows = tables.read_latest(spark, store_dir, spec.table)
+        has_value = F.col("value").isNotNull()
+        if "rating_value" in rows.columns:
+            has_value |= F.col("rating_value").isNotNull()
+        period = F.col("period") if "period" in rows.columns else F.lit(None).cast("string")
+        parts.append(rows.agg(
+            F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("n"), F.max(F.when(has_value, month_start(period))).alias("latest_month")
+        ))
+    return _union(*parts)
+
+
 def current_notes(spark: SparkSession, store_dir: str) -> DataFrame:
     """Notes by (dataset, file type, source type) with text and tables, from all files ever loaded.
 
@@ -234,6 +255,32 @@ def ingest_due(
     return spark.read.parquet(path)
 
 
+def covered_releases_from(due: DataFrame, summary: DataFrame) -> DataFrame:
+    """Whether the current table of each due release already has figures for its period, or for a later one.
+
+    Projections cover years, not months, so their releases never count as covered.
+    """
+    latest = summary.filter("dataset <> 'projections'").select(
+        F.col("dataset").alias("loads_into"), F.col("latest_month").alias("latest_loaded")
+    )
+    found = due.withColumn("loads_into", load_dataset(F.col("dataset"))).join(latest, "loads_into", "left")
+    covered = F.coalesce(month_start(F.col("data_period")) <= F.col("latest_loaded"), F.lit(False))
+    return found.select(*calendar.CALENDAR_KEY, "release_date_parsed", "latest_loaded", covered.alias("covered"))
+
+
+def close_covered(
+    spark: SparkSession, cal: DataFrame, store_dir: str, run_id: int, as_of: dt.date = calendar.DEFAULT_AS_OF
+) -> DataFrame:
+    """Mark every due release that the store's tables cover as processed, and store the marked calendar."""
+    summary = tables.read_latest(spark, store_dir, "table_summary")
+    found = tables.written(covered_releases_from(calendar.unprocessed_due(cal, as_of), summary), "covered")
+    marks = found.filter("covered").select(
+        *calendar.CALENDAR_KEY, utc_midnight(F.lit(as_of)).alias("processed_at"), F.lit(run_id).cast("long").alias("scrape_run_id")
+    )
+    tables.write_version(cal.join(marks, calendar.CALENDAR_KEY, "left"), store_dir, "publication_calendar_covered", run_id)
+    return found
+
+
 # Jobs over a store directory.
 
 
@@ -246,3 +293,10 @@ def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
 def ingest_due_releases(spark: SparkSession, root: str) -> DataFrame:
     """The release calendar after loading due datasets and marking their first due release."""
     return ingest_due(spark, root, scratch_dir(spark, "due"))
+
+
+def close_covered_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed file, then close all due releases whose period the tables cover."""
+    out = scratch_dir(spark, "covered")
+    ingest(spark, store.sheet_rows(spark, root), store.file_ledger(spark, root), out, run_id=1)
+    return close_covered(spark, pages.publication_calendar(spark, root), out, run_id=1)
