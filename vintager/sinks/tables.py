@@ -22,7 +22,7 @@ MANIFEST = "_versions"
 MANIFEST_SCHEMA = "table string, version long, path string, written_at timestamp"
 
 
-def _manifest(spark: SparkSession, store: str) -> DataFrame | None:
+def read_manifest(spark: SparkSession, store: str) -> DataFrame | None:
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/{MANIFEST}")
     except AnalysisException:
@@ -31,7 +31,7 @@ def _manifest(spark: SparkSession, store: str) -> DataFrame | None:
 
 def latest_version(spark: SparkSession, store: str, table: str) -> tuple[int, str] | None:
     """(version, path) of the newest version of ``table``, or None when there is none."""
-    manifest = _manifest(spark, store)
+    manifest = read_manifest(spark, store)
     if manifest is None:
         return None
     newest = manifest.filter(F.col("table") == table).orderBy(F.desc("version")).limit(1).collect()
@@ -44,7 +44,7 @@ def read_latest(spark: SparkSession, store: str, table: str) -> DataFrame | None
 
 
 def has_version(spark: SparkSession, store: str, table: str, version: int) -> bool:
-    manifest = _manifest(spark, store)
+    manifest = read_manifest(spark, store)
     if manifest is None:
         return False
     return manifest.filter((F.col("table") == table) & (F.col("version") == version)).limit(1).count() > 0
