@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vintager.llm import language, lines, packing, pieces, pii, quality, simhash, toxicity
-from vintager.llm.learning import hashed_terms, stacked
+from vintager.llm.learning import bounded_sample, hashed_terms, stacked
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 PROSE = "the old harbour wall was mended by two masons who came from the next town over the hill "
@@ -254,3 +254,19 @@ def test_fixed_formats_and_free_spellings(spark, odd, empty):
     covered = {r.doc_id: r.text for r in pii.redacted(docs, model).collect()}
     assert covered[100] == "call [LOCAL_PHONE] now" and covered[0] is None
     assert pii.redacted(empty, pii.learn_spans(empty)).count() == 0
+
+
+def test_samples_do_not_depend_on_the_partitions(spark):
+    rows = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    picked = [{r.doc_id for r in bounded_sample(rows.repartition(n), "doc_id", 2_000).collect()} for n in (1, 7)]
+    assert picked[0] == picked[1] and 1_600 < len(picked[0]) <= 2_000
+    assert bounded_sample(rows, "doc_id", 30_000).count() == 30_000
+
+
+def test_columns_of_working_names_stay(spark):
+    rows = spark.createDataFrame([(1, f"{PROSE}\n" * 9, "a", "b"), (2, f"{PROSE}\n" * 9, "c", "\U00030001")],
+                                 "doc_id long, text string, found string, cut_key string")
+    assert {r.found for r in lines.without_repeated_lines(rows).collect()} == {"a", "c"}
+    model = language.learn_languages(rows, language="found")
+    got = language.with_language(rows.withColumn("text", F.coalesce(F.nullif("cut_key", F.lit("b")), "text")), model)
+    assert {r.found: r.lang_pred == "und" for r in got.collect()} == {"a": False, "c": False}

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintager.llm.learning import chunks
+from vintager.llm.learning import chunks, spare_name
 
 # Hashed trigrams; each language's counts take half a megabyte.
 SPACE = 1 << 16
@@ -38,7 +38,7 @@ class Model(NamedTuple):
 def _lower_letters() -> np.ndarray:
     """The lower-case form of each letter's code point, and 0 for all that are no letters."""
     points = np.zeros(0x110000, dtype=np.uint32)
-    for i in range(0x30000):
+    for i in range(len(points)):
         letter = chr(i)
         if letter.isalpha():
             low = letter.lower()
@@ -142,11 +142,12 @@ def with_language(docs: DataFrame, model: Model | None, text: str = "text", sure
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
     found: Column = identify(F.col(text))
+    name = spare_name(docs, "found")
     return (
-        docs.withColumn("_found", found)
-        .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
+        docs.withColumn(name, found)
+        .withColumns({part: F.col(name)[part] for part in ("lang_pred", "score")})
         .withColumn("ambiguous", F.col("score") < surely)
-        .drop("_found")
+        .drop(name)
     )
 
 

@@ -15,10 +15,21 @@ WORDS = re.compile(r"[^\W\d_]+")
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, picked by a hash of ``key`` and so evenly over the table."""
-    share = min(1.0, 1.05 * limit / max(rows.count(), 1))
-    picked = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1)
-    return rows.filter(picked).limit(limit)
+    """At most ``limit`` rows, picked by a hash of ``key`` and so evenly over the table.
+
+    Every run picks the same rows, however they are spread over tasks. The share that is picked
+    lies five standard deviations below the limit. Rows of equal key are picked together.
+    """
+    count, parts = rows.count(), 1 << 40
+    share = 1.0 if count <= limit else max(limit - 5 * limit**0.5, 1) / count
+    return rows.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(parts)) < F.lit(int(share * parts)))
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    while name.lower() in {column.lower() for column in rows.columns}:
+        name += "_"
+    return name
 
 
 def hashed_terms(text: str | None, space: int, memo: dict[str, tuple[int, ...]]) -> np.ndarray:

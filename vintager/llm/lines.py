@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vintager.llm.learning import spare_name
 from vintager.llm.storage import stored
 
 GRAMS = T.ArrayType(
@@ -150,14 +151,13 @@ def without_repeated_lines(
         for texts, gone in batches:
             yield pd.Series([t if g is None else _without(t, g) for t, g in zip(texts, gone, strict=True)], dtype=object)
 
-    found = repeated_lines(docs, key, text, noise, guarantee).select(
-        F.col(key).alias("_key"), F.col("lines").alias("_lines")
-    )
+    cut_key, gone = spare_name(docs, "cut_key"), spare_name(docs, "gone")
+    found = repeated_lines(docs, key, text, noise, guarantee).select(F.col(key).alias(cut_key), F.col("lines").alias(gone))
     return (
-        docs.join(found, F.col(key) == F.col("_key"), "left")
-        .withColumn(text, cut(F.col(text), F.col("_lines")))
-        .withColumn("lines_removed", F.coalesce(F.size("_lines"), F.lit(0)))
-        .drop("_key", "_lines")
+        docs.join(found, F.col(key) == F.col(cut_key), "left")
+        .withColumn(text, cut(F.col(text), F.col(gone)))
+        .withColumn("lines_removed", F.coalesce(F.size(gone), F.lit(0)))
+        .drop(cut_key, gone)
     )
 
 
