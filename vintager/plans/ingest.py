@@ -271,7 +271,10 @@ def covered_releases_from(due: DataFrame, summary: DataFrame) -> DataFrame:
 def close_covered(
     spark: SparkSession, cal: DataFrame, store_dir: str, run_id: int, as_of: dt.date = calendar.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Mark every due release that the store's tables cover as processed, and store the marked calendar."""
+    """Mark every due release that the store's tables cover as processed, and store the marked calendar.
+
+    ``cal`` is a publication calendar without marks.
+    """
     summary = tables.read_latest(spark, store_dir, "table_summary")
     found = tables.written(covered_releases_from(calendar.unprocessed_due(cal, as_of), summary), "covered")
     marks = found.filter("covered").select(
