@@ -54,6 +54,20 @@ def test_notes_split_matches_plain_python(spark, data_dir, folder):
     got_rows = notes.dataset_notes(spark, root).collect()
     assert {r.path: (r.note_text, r.n_tables) for r in got_rows} == expect
     assert all(len(r.content_hash) == 64 and int(r.content_hash, 16) >= 0 for r in got_rows)
+
+    # The tables of the last file of each kind, cell by cell.
+    last: dict[tuple, tuple] = {}
+    for r in notes.dataset_notes_from(rows, ledger).collect():
+        kind = (r.dataset, r.file_type, r.source_type)
+        last[kind] = max(last.get(kind, ()), (r.downloaded_at, r.fetch_id, r.path))
+    cells = sorted(
+        (*kind, i, j, k, header[k], value)
+        for kind, (*_, path) in last.items()
+        for i, (header, body) in enumerate(_split(by_path[path])[1], 1)
+        for j, line in enumerate(body, 1)
+        for k, value in enumerate(line)
+    )
+    assert sorted(map(tuple, notes.note_tables(spark, root).collect())) == cells
     # Equal content gives equal hashes, whichever file it came from.
     by_content: dict[tuple, set[str]] = {}
     for r in got_rows:

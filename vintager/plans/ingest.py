@@ -119,6 +119,17 @@ def ingest_workbooks_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return file_results_from(rows, ledger, facts).select(*RESULT_COLUMNS)
 
 
+def merge_facts(spark: SparkSession, store_dir: str, facts: dict[str, DataFrame], version: int) -> None:
+    """Write the next version of each current table, with the fact rows of its dataset merged in."""
+    for name, spec in FACT_TABLES.items():
+        current = tables.read_latest(spark, store_dir, spec.table)
+        batch = facts[name].withColumn("last_fetch_id", F.col("fetch_id"))
+        merged = upsert(current, batch, spec.key, spec.order, [*spec.values, "last_fetch_id"], dict(spec.first))
+        if current is not None:
+            merged = merged.select(*current.columns)
+        tables.write_version(merged, store_dir, spec.table, version)
+
+
 def ingest(
     spark: SparkSession,
     rows: DataFrame,
@@ -147,13 +158,7 @@ def ingest(
                                      "file_results", run_id)
     results = spark.read.parquet(results_path)
 
-    for name, spec in FACT_TABLES.items():
-        current = tables.read_latest(spark, store_dir, spec.table)
-        batch = facts[name].withColumn("last_fetch_id", F.col("fetch_id"))
-        merged = upsert(current, batch, spec.key, spec.order, [*spec.values, "last_fetch_id"], dict(spec.first))
-        if current is not None:
-            merged = merged.select(*current.columns)
-        tables.write_version(merged, store_dir, spec.table, run_id)
+    merge_facts(spark, store_dir, facts, run_id)
     tables.write_version(table_summary(spark, store_dir), store_dir, "table_summary", run_id)
 
     titles = warehouse.occupation_titles(facts["ivi"], tables.read_latest(spark, store_dir, "occupation_dimension"))

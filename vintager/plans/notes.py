@@ -146,6 +146,21 @@ def list_notes_from(notes: DataFrame, content: tuple[str, ...] = ()) -> DataFram
     )
 
 
+def note_tables_from(notes: DataFrame) -> DataFrame:
+    """The body cells of the tables in the current notes; tables and body rows are numbered from 1.
+
+    Only the last file of a dataset, file type and source type counts, even if it holds no table.
+    """
+    group = ["dataset", "file_type", "source_type"]
+    tables = list_notes_from(notes, ("note_tables",)).select(*group, F.posexplode("note_tables").alias("table_no", "t"))
+    lines = tables.select(*group, "table_no", "t.headers", F.posexplode("t.rows").alias("row_no", "texts"))
+    cells = lines.select(*group, "table_no", "row_no", "headers", F.posexplode("texts").alias("col_no", "value"))
+    return cells.select(
+        *group, (F.col("table_no") + 1).alias("table_no"), (F.col("row_no") + 1).alias("row_no"), "col_no",
+        F.get("headers", "col_no").alias("header"), "value",
+    )
+
+
 def dataset_notes(spark: SparkSession, root: str) -> DataFrame:
     """Prose and tables of every notes or contents sheet, one row per file."""
     return dataset_notes_from(store.sheet_rows(spark, root), store.file_ledger(spark, root)).select(*NOTE_COLUMNS)
@@ -155,3 +170,8 @@ def list_notes(spark: SparkSession, root: str) -> DataFrame:
     """Current dataset notes in order, one row per dataset, file type and source type."""
     notes = list_notes_from(dataset_notes_from(store.sheet_rows(spark, root), store.file_ledger(spark, root)))
     return notes.orderBy("dataset", "file_type", "source_type")
+
+
+def note_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The tables embedded in the current notes of each dataset, one row per body cell."""
+    return note_tables_from(dataset_notes_from(store.sheet_rows(spark, root), store.file_ledger(spark, root)))
