@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from vintager.llm.components import component_roots
+from vintager.llm import embedding_dedup
 from vintager.llm.embedding_dedup import linked, near_duplicate_vectors, robust_graph
 from vintager.llm.neighbours import nearest_vectors
 
@@ -82,6 +83,18 @@ def test_rare_pairs_are_found(copies):
     assert [f.tolist() for f in found] == [np.flatnonzero(a).tolist() for a in hosts @ members.T >= 0.98]
 
 
+def test_groups_are_found_through_the_graph(vectors, monkeypatch):
+    # A third of the vectors in one tight group, and exact copies. Most hosts are never compared with all members.
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    walks = []
+    monkeypatch.setattr(embedding_dedup, "greedy_walk", lambda *a, walk=embedding_dedup.greedy_walk: walks.append(a[-1]) or walk(*a))
+    found = linked(unit, np.arange(900), unit, robust_graph(unit), 0.98)
+    alike = unit @ unit.T >= 0.98
+    np.fill_diagonal(alike, False)
+    assert [f.tolist() for f in found] == [np.flatnonzero(a).tolist() for a in alike]
+    assert walks == [12, 12]  # the narrow search passed its audit
+
+
 def test_empty_vectors(table):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 

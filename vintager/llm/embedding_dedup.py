@@ -11,9 +11,11 @@ meets every slice of members, so a task never holds more than two slices.
    already linked one leads to.
 2. Union: a vector's neighbour lists from all its shards become one.
 3. Search: every vector walks from the slice's medoid, and from where it stands itself,
-   to its nearest vectors, then spreads over all within the wanted similarity.
-4. Audit: hosts of each task are compared with every member until many groups of linked
-   ones are met. If a search misses a link of theirs, it is widened, at last to all members.
+   to its nearest vectors, then spreads over all within the wanted similarity, along the
+   graph's links in both directions.
+4. Audit: a sample of each task's hosts is compared with every member. A search that misses
+   more than a tenth of their nearest members, or any link of theirs, is widened, at last to
+   all members.
 5. Verify: a link counts by its cosine in double precision.
 """
 
@@ -34,18 +36,21 @@ SHARD = ["label", "centre"]
 
 
 def robust_graph(vectors: np.ndarray, degree: int = 24, near: int = 40, far: int = 12, slack: float = 1.2) -> np.ndarray:
-    """Out-neighbours of each vector, -1 where it has fewer than ``degree``.
+    """Out-neighbours of each vector, -1 where it has fewer than ``degree`` and one more.
 
     Candidates are the ``near`` most similar vectors and ``far`` random ones, which keep the
     graph passable. From the nearest on, a candidate is linked unless it lies closer, by
-    ``slack``, to one linked before than to the vector itself.
+    ``slack``, to one linked before than to the vector itself. One more link leads to the first
+    copy of the vector, which keeps groups of copies together.
     """
     n, rng = len(vectors), np.random.default_rng(7)
-    graph, near = np.full((n, degree), -1), min(near, n - 1)
+    graph, near = np.full((n, degree + 1), -1), min(near, n - 1)
     for at in range(0, n, CHUNK):
         own = vectors[at : at + CHUNK]
         alike = own @ vectors.T
         alike[np.arange(len(own)), np.arange(at, at + len(own))] = -np.inf
+        copies = alike >= 1 - 1e-9
+        graph[at : at + CHUNK, degree] = np.where(copies.any(axis=1), copies.argmax(axis=1), -1)
         found = np.argpartition(-alike, near - 1, axis=1)[:, :near] if near else np.empty((len(own), 0), int)
         found = np.concatenate([found, rng.integers(0, n, (len(own), far))], axis=1)
         order = np.argsort(-np.take_along_axis(alike, found, axis=1), axis=1, kind="stable")
@@ -84,62 +89,79 @@ def greedy_walk(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, sta
     return held
 
 
-def spread(query: np.ndarray, seeds: np.ndarray, vectors: np.ndarray, graph: np.ndarray, least: float) -> np.ndarray:
+def both_ways(graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All that each vector links to or is linked from, in one array, and where each vector's part starts."""
+    start, slot = np.nonzero(graph >= 0)
+    end = graph[start, slot]
+    own, other = np.concatenate([start, end]), np.concatenate([end, start])
+    bounds = np.cumsum(np.bincount(own, minlength=len(graph)))
+    return other[np.argsort(own, kind="stable")], np.concatenate([[0], bounds])
+
+
+def spread(
+    query: np.ndarray, seeds: np.ndarray, vectors: np.ndarray, ends: np.ndarray, bounds: np.ndarray, least: float
+) -> np.ndarray:
     """All vectors of at least that similarity that are reached from the seeds through such vectors."""
-    seen = np.zeros(len(vectors) + 1, dtype=bool)
-    seen[-1] = True
+    seen = np.zeros(len(vectors), dtype=bool)
     found, front = [], np.unique(seeds)
-    while len(front := front[~seen[front]]):
+    while len(front):
         seen[front] = True
         front = front[vectors[front] @ query >= least]
         found.append(front)
-        front = np.unique(graph[front])
-    return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
+        n = bounds[front + 1] - bounds[front]
+        reached = np.zeros(len(vectors), dtype=bool)
+        reached[ends[np.arange(n.sum()) + np.repeat(bounds[front] - np.cumsum(n) + n, n)]] = True
+        front = np.flatnonzero(reached & ~seen)
+    return np.sort(np.concatenate(found)) if found else np.empty(0, dtype=np.int64)
 
 
 def linked(
-    hosts: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.ndarray, least: float, evidence: int = 300
+    hosts: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.ndarray, least: float, audit: int = 256
 ) -> list[np.ndarray]:
     """For each host the members it links to, itself left out. ``own`` is its place among them, or -1.
 
-    Hosts are compared with every member until ``evidence`` separate groups of linked ones are
-    met. Where there are fewer, that covers all hosts; else the others are searched for, and a
-    search counts only if it misses no link of any compared host.
+    One host in eight, ``audit`` at most, is also compared with every member. Those whose nearest
+    member belongs to a group met before say nothing new and are passed over, so a large group of
+    copies does not hide what a search misses elsewhere. If even the wide search falls short on the
+    others, all hosts are compared with every member.
     """
 
     def verified(i: int, places: np.ndarray) -> np.ndarray:
         places = places[places != own[i]]
         return places[(vectors[places] * hosts[i]).sum(axis=1) >= least]
 
-    def compared(part: np.ndarray) -> dict[int, np.ndarray]:
-        alike = hosts[part] @ vectors.T >= least - 1e-6
-        return {i: verified(i, np.flatnonzero(a)) for i, a in zip(part.tolist(), alike, strict=True)}
-
-    order = np.random.default_rng(7).permutation(len(hosts))
-    exact: dict[int, np.ndarray] = {}
-    seen, groups = np.zeros(len(vectors), dtype=bool), 0
-    while len(exact) < len(hosts) and groups < evidence:
-        for i, places in (new := compared(order[len(exact) : len(exact) + CHUNK])).items():
-            groups += len(places) > 0 and not seen[places].any()
-            seen[places] = True
-            if own[i] >= 0 and len(places):
-                seen[own[i]] = True
-        exact |= new
-    medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    for beam in (12, 48) if len(exact) < len(hosts) else ():
-        found = []
+    def compared(part: np.ndarray) -> np.ndarray:
+        alike = hosts[part] @ vectors.T
+        inside = np.flatnonzero(own[part] >= 0)
+        alike[inside, own[part][inside]] = -np.inf
+        return alike
+
+    seen, judged = np.zeros(len(vectors), dtype=bool), {}
+    sample = np.random.default_rng(7).permutation(len(hosts))[: min(audit, -(-len(hosts) // 8))]
+    for i, alike in zip(sample.tolist(), compared(sample), strict=True):
+        if not seen[best := int(alike.argmax())]:
+            judged[i] = (alike[best], len(places := verified(i, np.flatnonzero(alike >= least - 1e-6))))
+            seen[best] = seen[places] = True
+    medoid, (ends, bounds) = int((vectors @ vectors.mean(axis=0)).argmax()), both_ways(graph)
+    for beam in (12, 48):
+        found, nearest = [], np.full(len(hosts), -np.inf)
         for at in range(0, len(hosts), CHUNK):
-            met = greedy_walk(hosts[at : at + CHUNK], vectors, graph, medoid, beam)
-            met = np.concatenate([met, np.where(own[at : at + CHUNK, None] >= 0, graph[own[at : at + CHUNK]], -1)], axis=1)
-            close = np.einsum("qnd,qd->qn", vectors[met], hosts[at : at + CHUNK]) >= least - 0.01
-            for i, (places, near) in enumerate(zip(met, close & (met >= 0), strict=True), at):
-                some = places[near & (places != own[i])]
-                found.append(verified(i, spread(hosts[i], some, vectors, graph, least - 0.01)) if len(some) else some)
-        if all(len(found[i]) == len(places) for i, places in exact.items()):
+            part = slice(at, at + CHUNK)
+            met = greedy_walk(hosts[part], vectors, graph, medoid, beam)
+            met = np.concatenate([met, np.where(own[part, None] >= 0, graph[own[part]], -1)], axis=1)
+            alike = np.einsum("qnd,qd->qn", vectors[met], hosts[part])
+            alike[(met < 0) | (met == own[part, None])] = -np.inf
+            nearest[part] = alike.max(axis=1)
+            for i, (places, near) in enumerate(zip(met, alike >= least - 0.01, strict=True), at):
+                found.append(verified(i, spread(hosts[i], places[near], vectors, ends, bounds, least - 0.01)))
+        hits = sum(nearest[i] >= best - 1e-9 for i, (best, _) in judged.items())
+        if hits >= 0.9 * len(judged) and all(len(found[i]) == n for i, (_, n) in judged.items()):
             return found
-    for at in range(len(exact), len(hosts), CHUNK):
-        exact |= compared(order[at : at + CHUNK])
-    return [exact[i] for i in range(len(hosts))]
+    every = (np.arange(at, min(at + CHUNK, len(hosts))) for at in range(0, len(hosts), CHUNK))
+    return [
+        verified(i, np.flatnonzero(alike >= least - 1e-6))
+        for part in every for i, alike in zip(part.tolist(), compared(part), strict=True)
+    ]
 
 
 def _local_roots(own: np.ndarray, found: list[np.ndarray], size: int) -> np.ndarray:
@@ -180,7 +202,7 @@ def near_duplicate_vectors(
     Returns, for every row, ``key``, ``n_links`` (others linked directly), ``component_id`` (the
     smallest key reachable, itself included) and ``kept`` (whether the row is that one). Rows
     with a null label, and vectors that are null, zero or hold null or non-finite parts, link with
-    nothing. An empty table gives no rows; other columns are ignored. Keys are whole numbers.
+    nothing. An empty table gives no rows; other columns are ignored. Keys are whole numbers, each of one row.
     """
     unit = F.transform("v", lambda x: x / F.sqrt(F.aggregate("v", F.lit(0.0), lambda t, y: t + y * y)))
     vectors = usable_vectors(
