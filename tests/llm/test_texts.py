@@ -7,6 +7,7 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -240,6 +241,21 @@ def test_written_addresses_are_proposed_by_themselves():
     assert pii.proposals("ann at mail.org") == [(0, 0, 15)]  # made up for the test
 
 
+def test_what_people_write_is_told_from_like_figures():
+    # All addresses and numbers are made up for the test.
+    made = [row for seed in range(1500) for row in pii._rewritten("", seed)]
+    model, figures = pii.fitted(pd.DataFrame(made, columns=["positive", "family", "features"]), precision=0.99)
+    assert all(right >= 0.99 and found >= 0.9 for right, found in figures.values())
+    addresses = [
+        "jane.doe (at) example.com", "jane [at] example.org", "jane at example dot com", "jane.doe (at) example (dot) com",
+        "ann at mail.org",
+    ]
+    for address in addresses:
+        assert pii.all_spans([f"Or {address}. Thanks"], model) == [[("written_email", 3, 3 + len(address))]]
+    others = ["population 331 002 6510", "We met at noon.Then we left", "look at notes.txt", "from 2024-05-01 to 2024-06-01"]
+    assert pii.all_spans([*others, "call 331 002 6510"], model) == [[], [], [], [], [("local_phone", 5, 17)]]
+
+
 def test_fixed_formats_and_free_spellings(spark, odd, empty):
     for text in PERSONAL:
         assert [tuple(s) for s in pii.fixed_spans(text)] == plain_spans(text)

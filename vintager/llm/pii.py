@@ -7,9 +7,10 @@ Most of these proposals are dates, amounts or order numbers, so trees judge each
 its format and the words around it, and of overlapping proposals the likeliest stays.
 
 There are no labelled spans to learn from. Training rewrites fixed-format finds of the
-corpus, where they stand, into freer spellings (to find) and into other numbers (to
-leave). Each kind's threshold is the lowest one that keeps the wanted precision on
-rewritten spans held out of the fit.
+corpus, where they stand, into freer spellings (to find) and into other things of like
+looks (to leave). Names, separators, groups of digits and the words before vary independently.
+Each kind's threshold is the lowest one that keeps the wanted precision on whole families
+of spellings that the fit never saw.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -39,18 +41,22 @@ _NO_DIGIT = re.compile(r"[^0-9]+")
 _PROPOSALS = [
     re.compile(
         r"(?<![\w.+-])[\w.+-]{1,64}\s?(?:\(at\)|\[at\]|@|\sat\s)\s?[A-Za-z0-9-]{1,63}"
-        r"(?:\s?(?:\(dot\)|\[dot\]|\.|\sdot\s)\s?[A-Za-z0-9-]{2,63}){1,4}(?!\w)"
+        r"(?:(?:\s?\(dot\)\s?|\s?\[dot\]\s?|\.|\s\.\s|\sdot\s)[A-Za-z0-9-]{2,63}){1,4}(?!\w)"
     ),
     re.compile(r"(?<![\w.,/:#+-])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,11}(?![\w/:-]|[.,][0-9])"),
     re.compile(r"(?<![\w.,/:+-])[0-9](?:[\x20./_-]{0,3}[0-9]){12,18}(?![\w/:-]|[.,][0-9])"),
 ]
 _GROUPS = re.compile(r"[0-9]+")
+# Endings of hosts, and words and file types that stand after a full stop without a blank.
+_HOST_ENDS = ["com", "org", "net", "edu", "gov", "info", "de", "fr", "es", "uk", "eu", "io", "au", "ca", "ch", "nl"]
+_OTHER_ENDS = ["txt", "pdf", "csv", "html", "py", "it", "is", "so", "we", "he", "the", "then", "but", "and"]
 _CUES = [
     re.compile(words, re.IGNORECASE)
     for words in (
         r"\b(?:tel|phone|call|fax|mobile|cell|ring|sms|whatsapp)",
         r"\b(?:mail|contact|write|reach|address)",
         r"\b(?:card|visa|amex|account|paid|credit)",
+        r"\b(?:population|people|residents|copies|units|votes|sold|produced|worth|sum|amount|sales|counted|about|over)\b",
         r"\b(?:order|invoice|version|isbn|no\.|number|ref|id\b|page|build|model|date|since|until|between|total)",
     )
 ]
@@ -113,36 +119,50 @@ def features(text: str, kind: int, start: int, end: int) -> list[int]:
     values = [
         kind, end - start, len(digits), len(groups), max(map(len, groups), default=0), len(groups[-1]) if groups else 0,
         len(groups[0]) if groups else 0, year, luhn(digits) if digits else 0,
-        *(span.count(c) for c in " -./_()@"), "(at)" in span or "[at]" in span, " dot " in span or "(dot)" in span,
+        *(span.count(c) for c in " -./_()@"), "(at)" in span or "[at]" in span, " dot " in span or "(dot)" in span or "[dot]" in span,
+        re.split(r"\W+", span.rstrip(")]"))[-1] in _HOST_ENDS,
         *(bool(cue.search(before)) for cue in _CUES), before[-1:].isspace(), after[:1].isspace(),
     ]
     return [int(v) for v in values]
 
 
-def _invented(seed: int) -> tuple[str, str]:
-    """A fixed-format kind's freer spelling and a number that is nobody's, both made up for training."""
-    rng = np.random.default_rng(seed)
-    d = lambda n: "".join(map(str, rng.integers(0, 10, n)))  # noise digits
+def _invented(rng: np.random.Generator, kind: int, personal: bool) -> tuple[str, str]:
+    """A freer spelling of a kind, or something like it that is nobody's, and its family; all made up for training."""
     pick = lambda *options: options[rng.integers(len(options))]
-    name, host = (pick("ann", "jo.li", "m_berg", "info", "k.osei") + d(2), pick("mail", "post", "web") + d(1))
-    card = d(15)
-    card += next(c for c in "0123456789" if luhn(card + c))
-    gap = pick(".", "/", "  ", "_", " - ")
-    found = pick(
-        f"{name} (at) {host} (dot) com", f"{name} at {host} dot org", f"{name}[at]{host}.net", f"{name} @ {host}.com",
-        f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}", f"{d(3)}.{d(3)}.{d(4)}", f"0{d(3)} {d(3)} {d(4)}",
-        gap.join(card[i : i + 4] for i in range(0, 16, 4)),
-    )
-    year, month, day = pick("19", "20") + d(2), f"{rng.integers(1, 13):02}", f"{rng.integers(1, 29):02}"
-    left = pick(
-        f"{year}-{month}-{day}", f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{year}-{int(year) + 5}", d(7), d(8),
-        d(9), d(10), d(13), d(16), f"{d(3)} {d(3)} {d(3)}", f"{d(1)}-{d(4)}-{d(4)}-{d(1)}", f"{d(4)}/{d(4)}",
-        f"{name} at home.{pick('Then', 'But')} {host}", f"look at {host}.txt", ".".join(d(4) for _ in range(4)), " ".join(d(12)),
-    )
-    if rng.random() < 0.4:
-        found = pick("call ", "tel. ", "contact ", "phone: ", "card ", "write to ") + found
-        left = pick("order ", "invoice no. ", "dated ", "ISBN ", "total ", "id ") + left
-    return found, left
+    digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    word = lambda: "".join(pick(*"an be ca do el fi go ha in jo ka li mo ne or pa ri sa to vi".split()) for _ in range(pick(1, 2, 3)))
+    cue = ""
+    if kind == 0 and personal:
+        at, dot = pick(" at ", " (at) ", " [at] ", "(at)", "[at]", " @ "), pick(" dot ", " (dot) ", "(dot)", "[dot]", ".")
+        name = word() + pick("", f".{word()}", f"_{word()}", f"-{word()}", digits(2))
+        made, family = name + at + dot.join([word() for _ in range(pick(1, 1, 2))] + [pick(*_HOST_ENDS)]), at + dot
+        cue = pick("", "", "contact ", "write to ", "mail ", "reach ")
+    elif kind == 0:
+        end = pick(*_OTHER_ENDS)
+        made, family = f"{word()} at {word()}{pick('.', '.', ' dot ')}{pick(end, end.title(), word())}", end
+    elif kind == 1:
+        groups, gap = pick((3, 3, 4), (4, 3, 3), (2, 4, 4), (4, 6), (3, 4, 4), (3, 2, 2, 3)), pick(" ", "-", ".")
+        parts = [digits(n) for n in groups]
+        made, family = gap.join([pick(parts[0], f"({parts[0]})"), *parts[1:]]), f"{groups}{gap}"
+        cue = pick("", "call ", "tel. ", "phone: ", "fax ", "mobile ")
+        if not personal:
+            year, month, day = pick("19", "20") + digits(2), f"{rng.integers(1, 13):02}", f"{rng.integers(1, 29):02}"
+            cue = pick("population ", "order ", "invoice no. ", "sold ", "total ", "id ", "people: ", "ref ", "votes ")
+            others = [
+                gap.join(parts), f"{year}-{month}-{day}", f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{year}-{year}",
+                digits(pick(7, 8, 9, 10)), f"{digits(pick(1, 2, 3))} {digits(3)} {digits(3)}", f"{digits(4)}/{digits(4)}",
+                f"{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}",
+            ]
+            form = int(rng.integers(len(others)))
+            made, family, cue = others[form], f"{form}{cue}", cue if form == 0 else pick("", cue)
+    else:
+        groups, gap = pick((4, 4, 4, 4), (4, 6, 5)), pick(".", "/", "  ", "_", " - ", "--")
+        card = digits(sum(groups) - 1)
+        card += next(c for c in "0123456789" if luhn(card + c) == personal)
+        ends = np.cumsum(groups)
+        made, family = gap.join(card[end - n : end] for n, end in zip(groups, ends, strict=True)), f"{groups}{gap}"
+        cue = pick("", "card ", "visa ", "paid with ") if personal else pick("", "order ", "id ", "build ")
+    return cue + made, f"{kind}{personal}{family}"
 
 
 def learn_spans(
@@ -157,35 +177,48 @@ def learn_spans(
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [row for t, seed in zip(batch["text"], batch["seed"], strict=True) for row in _rewritten(t, seed)]
-            yield pd.DataFrame({"positive": [p for p, _ in rows], "features": [f for _, f in rows]})
+            yield pd.DataFrame(rows, columns=["positive", "family", "features"])
 
     picked = bounded_sample(docs.select(key, text).dropna(subset=[text]), key, sample)
     rows = picked.select(F.col(text).alias("text"), F.abs(F.hash(key).cast("long")).alias("seed"))
-    table = rows.mapInPandas(examples, "positive boolean, features array<int>").toPandas()
-    made = list(zip(table["positive"], table["features"], strict=True)) + [r for s in range(600) for r in _rewritten("", s)]
-    x, y = np.array([list(f) for _, f in made]), np.array([p for p, _ in made])
-    held = np.arange(len(y)) % 4 == 0
+    table = rows.mapInPandas(examples, "positive boolean, family long, features array<int>").toPandas()
+    made = pd.DataFrame([r for s in range(1000) for r in _rewritten("", s)], columns=table.columns)
+    return fitted(pd.concat([table, made]), precision)[0]
+
+
+def fitted(table: pd.DataFrame, precision: float) -> tuple[Model, dict[str, tuple[float, float]]]:
+    """Trees and thresholds from proposals for rewritten spans, and precision and recall of each kind.
+
+    A quarter of the families is held out of the fit; thresholds and figures come from these alone.
+    """
+    x, y = np.array([list(f) for f in table["features"]]), table["positive"].to_numpy(dtype=bool)
+    held = table["family"].to_numpy() % 4 == 0
     trees = boost(x[~held], y[~held])
-    likely, limits = chances(x[held], trees), []
-    for kind in range(len(FREE_KINDS)):
+    likely, limits, figures = chances(x[held], trees), [], {}
+    for kind, name in enumerate(FREE_KINDS):
         own = x[held][:, 0] == kind
         order = np.argsort(-likely[own], kind="stable")
-        right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
-        good = np.flatnonzero(right >= precision)
+        hits = np.cumsum(y[held][own][order])
+        good = np.flatnonzero(hits / np.arange(1, own.sum() + 1) >= precision)
         limits.append(max(0.5, float(likely[own][order][good[-1]])) if len(good) else 1.1)
-    return Model(trees, tuple(limits))
+        taken, real = likely[own] >= limits[-1], y[held][own]
+        figures[name] = (float((taken & real).sum() / max(taken.sum(), 1)), float((taken & real).sum() / max(real.sum(), 1)))
+    return Model(trees, tuple(limits)), figures
 
 
-def _rewritten(text: str, seed: int) -> Iterator[tuple[bool, list[int]]]:
-    """Whether it is personal data, and the features, of proposals for made-up spans within a text."""
+def _rewritten(text: str, seed: int) -> Iterator[tuple[bool, int, list[int]]]:
+    """Whether it is personal data, its family, and the features, of proposals for made-up spans within a text."""
     spots = [(s.start, s.end) for s in fixed_spans(text)[:3]] or [(len(text) // 2, len(text) // 2)]
-    for i, (start, end) in enumerate(spots):
-        for positive, made in zip((True, False), _invented(seed + i), strict=True):
-            before = text[max(0, start - 60) : start].rstrip() + " "
-            around = f"{before}{made} {text[end : end + 40].lstrip()}"
-            for kind, a, b in proposals(around):
-                if a < len(before) + len(made) and b > len(before):
-                    yield positive, features(around, kind, a, b)
+    rng = np.random.default_rng(seed)
+    for start, end in spots:
+        for wanted in range(len(FREE_KINDS)):
+            for positive in (True, False):
+                made, family = _invented(rng, wanted, positive)
+                before = text[max(0, start - 60) : start].rstrip() + " "
+                around = f"{before}{made} {text[end : end + 40].lstrip()}"
+                for kind, a, b in proposals(around):
+                    if kind == wanted and a < len(before) + len(made) and b > len(before):
+                        yield positive, crc32(family.encode()), features(around, kind, a, b)
 
 
 def all_spans(texts: list[str], model: Model) -> list[list[Span]]:
