@@ -99,6 +99,12 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_links_over_half_the_bits_do_not_pass_through_the_driver(spark, capsys):
+    # Each fingerprint gives 33 values of 32 bits, so a table that is small enough to be sent to every task is not so any more.
+    simhash._half_links(spark.range(100).selectExpr("id AS fingerprint", "id AS root"), 1, 3).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "BroadcastHashJoin" not in plan
+
+
 def test_fingerprints_and_their_groups(spark, odd, empty):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in rng.integers(0, 500, 4000)]

@@ -105,7 +105,8 @@ def _half_links(prints: DataFrame, radius: int, distance: int) -> DataFrame:
         ).select("a", "root_a", F.col("kept").bitwiseXOR(F.col("mask")).alias("value"))
         halves = prints.select(F.col("fingerprint").alias("b"), F.col("root").alias("root_b"), kept.alias("value"))
         near = (F.col("root_a") != F.col("root_b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-        found.append(balls.join(halves, "value").filter(near).select("root_a", "root_b"))
+        # Both sides grow with the table, so neither is sent whole to every task, however small its file.
+        found.append(balls.join(halves.hint("merge"), "value").filter(near).select("root_a", "root_b"))
     return found[0].union(found[1]).distinct()
 
 
