@@ -66,11 +66,23 @@ def period_columns(header: Column, first_col: Column | int, fmt=format_period) -
     return F.filter(cols, lambda c: c["period"] != F.lit(""))
 
 
-def unpivot(df: DataFrame, columns: str, keep: list[str | Column]) -> DataFrame:
-    """One output row per element of the array-of-structs column ``columns``."""
+def unpivot(df: DataFrame, columns: str, keep: list[str | Column] | None = None) -> DataFrame:
+    """One output row per element of the array-of-structs column ``columns``, with all other columns or those of ``keep``."""
+    keep = [c for c in df.columns if c != columns] if keep is None else keep
     return df.select(*keep, F.inline(F.col(columns)))
 
 
+def figures(columns: str, cells: str = "cells", value=cell_number) -> Column:
+    """array<struct<col_idx, period, value>>: the period columns ``columns`` with the values of a row's cells."""
+    return F.transform(
+        F.col(columns),
+        lambda p: F.struct(
+            p["col_idx"].alias("col_idx"), p["period"].alias("period"),
+            value(F.get(F.col(cells), p["col_idx"])).alias("value"),
+        ),
+    )
+
+
 def unpivot_values(
     df: DataFrame, columns: str, keep: list[str | Column], cells: str = "cells", value=cell_number
 ) -> DataFrame:
@@ -81,14 +93,8 @@ def unpivot_values(
     carry the whole cell array (a row of a hundred cells would otherwise be copied
     into each of its hundred output rows).
     """
-    picked = F.transform(
-        F.col(columns),
-        lambda p: F.struct(
-            p["col_idx"].alias("col_idx"), p["period"].alias("period"),
-            value(F.get(F.col(cells), p["col_idx"])).alias("value"),
-        ),
-    )
-    return df.select(*[k for k in keep if not (isinstance(k, str) and k in (cells, columns))], F.inline(picked))
+    kept = [k for k in keep if not (isinstance(k, str) and k in (cells, columns))]
+    return df.select(*kept, F.inline(figures(columns, cells, value)))
 
 
 def carry_forward(

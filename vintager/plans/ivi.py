@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from vintager.functions import classify as C
 from vintager.functions.cells import cell, identifier
 from vintager.operators.merge import CELL_ORDER, FILE_ORDER, latest_by_key
-from vintager.operators.reshape import SHEET_KEY, period_columns, unpivot_values
-from vintager.plans.common import body_rows, dataset_files, headed_sheets
+from vintager.operators.reshape import SHEET_KEY, figures, period_columns, unpivot
+from vintager.operators.series import outer_figures
+from vintager.plans.common import body_rows, dataset_files, headed_sheets, rows_of
 from vintager.sources import store
 
 # Column positions per file family: code, title, area, skill level, first period.
@@ -35,6 +36,8 @@ FACT_COLUMNS = [
     "anzsco_title", "geo_area", "geo_type", "skill_level", "period", "value",
 ]
 KEY = ["anzsco_code", "geo_area", "skill_level", "period", "index_type", "file_type"]
+# What a row of a sheet is about; it has the figures of many periods.
+SERIES = [k for k in KEY if k != "period"]
 LATEST_VALUES = ["anzsco_title", "geo_type", "value"]
 
 
@@ -71,8 +74,9 @@ def ivi_sheets(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def ivi_fact_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Long vacancy facts with the revision-order columns (fetch_id, downloaded_at)."""
+def ivi_series(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each sheet row with its figures side by side (``figures``) and the revision-order columns."""
+    rows = rows_of(rows, ledger, ["ivi"])
     sheets = ivi_sheets(rows, ledger)
     body = body_rows(rows, after_row=0)
     joined = body.join(sheets, SHEET_KEY)
@@ -92,22 +96,24 @@ def ivi_fact_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     required = F.when(F.col("file_type").startswith("skill_level"), F.col("anzsco_title")).otherwise(
         F.col("anzsco_code")
     )
-    series = series.filter(required != "")
-    return unpivot_values(
-        series,
-        "period_cols",
-        [*SHEET_KEY, "row_idx", "fetch_id", "downloaded_at", "file_type", "index_type",
-         "anzsco_code", "anzsco_title", "geo_area", "geo_type", "skill_level"],
+    return series.filter(required != "").select(
+        *SHEET_KEY, "row_idx", "fetch_id", "downloaded_at", "file_type", "index_type",
+        "anzsco_code", "anzsco_title", "geo_area", "geo_type", "skill_level", figures("period_cols").alias("figures"),
     )
 
 
+def ivi_fact_rows(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Long vacancy facts with the revision-order columns (fetch_id, downloaded_at)."""
+    return unpivot(ivi_series(rows, ledger), "figures")
+
+
 def ivi_facts_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return ivi_fact_rows(rows, ledger).select(*FACT_COLUMNS)
 
 
 def ivi_latest_from(rows: DataFrame, ledger: DataFrame, keep_order: bool = False) -> DataFrame:
     """The current table: per key, the last revision in ledger then cell order."""
-    facts = ivi_fact_rows(rows, ledger)
+    facts = outer_figures(ivi_series(rows, ledger), SERIES)
     return latest_by_key(
         facts,
         KEY,

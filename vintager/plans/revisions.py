@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintager.operators.merge import CELL_ORDER, FILE_ORDER
+from vintager.operators.series import changed_figures
 from vintager.plans import ivi
 from vintager.sources import store
 
-SERIES = ["anzsco_code", "geo_area", "skill_level", "index_type", "file_type"]
-
 
 def published_figures_from(facts: DataFrame) -> DataFrame:
     """The one figure that each file gives for a series and month: that of its last row."""
@@ -29,7 +28,7 @@ def ivi_revisions_from(facts: DataFrame) -> DataFrame:
         (F.min("value") != F.max("value")).alias("revised"),
         F.abs(F.max_by("value", order) - F.min_by("value", order)).alias("revision"),
     )
-    return months.groupBy(*SERIES).agg(
+    return months.groupBy(*ivi.SERIES).agg(
         F.count(F.lit(1)).alias("n_periods"), F.count_if("revised").alias("n_revised"), F.max("revision").alias("max_revision")
     )
 
@@ -48,7 +47,8 @@ def ivi_vintages_from(facts: DataFrame) -> DataFrame:
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return ivi.ivi_fact_rows(store.sheet_rows(spark, root), store.file_ledger(spark, root))
+    """Figures that differ from those of the release before: revisions need no others."""
+    return changed_figures(ivi.ivi_series(store.sheet_rows(spark, root), store.file_ledger(spark, root)), ivi.SERIES)
 
 
 def ivi_revisions(spark: SparkSession, root: str) -> DataFrame:
