@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vintager.operators.classify import landed
 from vintager.operators.merge import FIRST_REVISION, REVISION, upsert
+from vintager.operators.series import revising_figures
 from vintager.plans.ingest import FACT_TABLES, merge_facts, table_summary
 from vintager.session import scratch_dir
 from vintager.sinks import tables
@@ -18,7 +19,7 @@ from vintager.sources import store
 def withdraw(spark: SparkSession, store_dir: str, facts: dict[str, DataFrame], fetches: DataFrame, version: int) -> DataFrame:
     """Write the current tables without the files of ``fetches`` (column ``fetch_id``).
 
-    ``facts`` holds the fact rows of all files by dataset. Only keys that a withdrawn file was the
+    ``facts`` holds the facts or series of all files by dataset. Only keys that a withdrawn file was the
     first or the last to write are merged again, from the other files' facts; all others keep their
     rows. Returns, per dataset, how many keys vanished, how many went back to an earlier file's row,
     and how many remain. Withdrawing the same files twice changes nothing more, and merging their
@@ -35,7 +36,7 @@ def withdraw(spark: SparkSession, store_dir: str, facts: dict[str, DataFrame], f
         touched = F.col("last_gone").isNotNull() | F.col("first_gone").isNotNull()
         keys = marked.filter(touched).select(*(F.col(k).alias(f"touched_{k}") for k in spec.key))
         same_key = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in spec.key))
-        others = facts[name].join(gone, "fetch_id", "left_anti").join(keys, same_key, "left_semi")
+        others = revising_figures(facts[name].join(gone, "fetch_id", "left_anti"), spec.key).join(keys, same_key, "left_semi")
         again = upsert(
             None, others.withColumn("last_fetch_id", F.col("fetch_id")), spec.key, spec.order,
             [*spec.values, "last_fetch_id"], dict(spec.first),
@@ -59,7 +60,7 @@ def withdraw_load(spark: SparkSession, root: str, run_id: int | None = None) ->
     """Load every landed file, then withdraw those of one run: by default the one that fetched the newest file."""
     rows, ledger = store.sheet_rows(spark, root), store.file_ledger(spark, root)
     out = scratch_dir(spark, "withdrawal")
-    facts = {name: tables.written(spec.facts(rows, ledger), spec.table) for name, spec in FACT_TABLES.items()}
+    facts = {name: spec.written(rows, ledger) for name, spec in FACT_TABLES.items()}
     merge_facts(spark, out, facts, 1)
     run = last_run(rows, ledger) if run_id is None else run_id
     return withdraw(spark, out, facts, landed(ledger).filter(F.col("scrape_run_id") == F.lit(run)), 2)
