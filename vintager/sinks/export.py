@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintager.functions.periods import period_sort_date
+from vintager.operators.reshape import unpivot
 
 EXPORT_SCHEMA = "dataset string, format string, path string, n_rows long"
 
@@ -71,9 +72,13 @@ def wide_tables_from(facts: DataFrame, sheet_names: DataFrame) -> DataFrame:
     ``Dataset_type`` is 'SALM_' plus the sheet name with spaces as underscores. Rate
     sheets keep fractional values; count sheets keep whole numbers (NULL when not), which
     double precision holds exactly. Period columns are in time order; listing the distinct
-    periods first is a pass over the facts of its own.
+    periods first is a pass over the facts of its own. Facts may come as series: these are
+    shuffled with their figures side by side and pivoted where they are.
     """
-    named = facts.join(sheet_names, ["path", "sheet_idx"])
+    named, periods = facts.join(sheet_names, ["path", "sheet_idx"]), facts
+    if "figures" in facts.columns:
+        named = unpivot(named.repartition("path", "geo_code", "geo_name"), "figures")
+        periods = unpivot(facts, "figures", [])
     named = named.withColumn(
         "Dataset_type", F.concat(F.lit("SALM_"), F.regexp_replace(F.col("sheet_name"), r"\s+", "_"))
     )
@@ -81,7 +86,7 @@ def wide_tables_from(facts: DataFrame, sheet_names: DataFrame) -> DataFrame:
     whole = F.when(F.col("value") == F.floor("value"), F.col("value"))
     named = named.withColumn("cell_value", F.when(is_rate, F.col("value")).otherwise(whole).cast("double"))
     periods = (
-        named.select("period").distinct().withColumn("d", period_sort_date(F.col("period"))).orderBy("d", "period")
+        periods.select("period").distinct().withColumn("d", period_sort_date(F.col("period"))).orderBy("d", "period")
     )
     period_list = [r["period"] for r in periods.collect()]
     return (
