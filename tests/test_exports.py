@@ -22,6 +22,14 @@ def test_tables_are_written_in_both_formats(spark, tmp_path):
     assert {tuple(r) for r in csv.collect()} == expect
 
 
+def test_files_take_less_room_than_their_text(spark, tmp_path):
+    table = spark.range(5000).selectExpr("id", "'a long title that every row repeats' AS title")
+    got = export.export_tables(spark, {"t": (table, ["id"])}, str(tmp_path)).collect()
+    assert [r.n_rows for r in got] == [5000, 5000]
+    for folder in ("csv", "json"):
+        assert sum(f.stat().st_size for f in (tmp_path / "t" / folder).glob("part-*")) < 5000 * 20
+
+
 def test_malformed_json_gives_nulls(spark, tmp_path):
     # A record deliberately broken for the test.
     (tmp_path / "in.json").write_text('{"k": "a", "n": 1}\n{"k": "b", \n{"k": "c"}\n')

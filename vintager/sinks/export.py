@@ -18,12 +18,17 @@ def stamp_of(at: dt.datetime | None) -> str:
 
 
 def export_tables(
-    spark: SparkSession, current: dict[str, tuple[DataFrame, list[str]]], out_dir: str, at: dt.datetime | None = None
+    spark: SparkSession,
+    current: dict[str, tuple[DataFrame, list[str]]],
+    out_dir: str,
+    at: dt.datetime | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write each non-empty table, ordered by its key, as CSV with a header and as JSON Lines.
 
     Output folders are ``<dataset>[_YYYYMMDD_HHMMSS]/csv`` and ``.../json``; an empty
-    table writes nothing. Returns what was written, counted by reading it back.
+    table writes nothing. Files are packed with ``compression``, as plain text takes many
+    times the room of the tables; "none" leaves them plain. Returns what was written, counted by reading it back.
     """
     stamp = stamp_of(at)
     written = []
@@ -35,8 +40,8 @@ def export_tables(
             continue
         base = f"{out_dir}/{dataset}_{stamp}" if stamp else f"{out_dir}/{dataset}"
         ordered = table.orderBy(*key)
-        ordered.write.mode("overwrite").option("header", True).csv(f"{base}/csv")
-        ordered.write.mode("overwrite").json(f"{base}/json")
+        ordered.write.mode("overwrite").csv(f"{base}/csv", header=True, compression=compression)
+        ordered.write.mode("overwrite").json(f"{base}/json", compression=compression)
         table.unpersist()
         written.append((dataset, base))
     counts = [spark.createDataFrame([], EXPORT_SCHEMA)]
