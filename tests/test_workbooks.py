@@ -8,6 +8,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from vintager.sources import workbooks
 from vintager.sources.workbooks import decode_workbooks_from
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -85,3 +86,11 @@ def test_files_of_one_partition_are_decoded_by_many_tasks(spark):
     files = spark.createDataFrame([(f"file:/landing/{i}.xlsx", good) for i in range(40)], "path string, content binary")
     decoded = decode_workbooks_from(files.coalesce(1)).withColumn("task", F.spark_partition_id())
     assert decoded.count() == 40 and decoded.select("task").distinct().count() > 1
+
+
+def test_each_sheet_is_parsed_once(monkeypatch):
+    sheet = '<sheetData><row r="1"><c r="A1"><v>7</v></c></row><row r="9"><c r="C9"><v>8</v></c></row></sheetData>'
+    parsed = []
+    monkeypatch.setattr(workbooks, "_sheet_rows", lambda *a, rows=workbooks._sheet_rows: parsed.append(a[1]) or rows(*a))
+    batches = list(workbooks.decode_file("file:/landing/a.xlsx", _xlsx([("A", sheet), ("B", sheet)], [], None)))
+    assert sum(batch.num_rows for batch in batches) == 18 and len(parsed) == 2
