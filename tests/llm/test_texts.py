@@ -292,3 +292,10 @@ def test_columns_of_working_names_stay(spark):
     model = language.learn_languages(rows, language="found")
     got = language.with_language(rows.withColumn("text", F.coalesce(F.nullif("cut_key", F.lit("b")), "text")), model)
     assert {r.found: r.lang_pred == "und" for r in got.collect()} == {"a": False, "c": False}
+
+
+def test_tables_of_fingerprints_do_not_go_through_the_driver(spark, capsys):
+    # Made-up texts; however small, none of the tables that grow with them is broadcast.
+    docs = spark.createDataFrame([(i, f"text {i % 7} of a few words") for i in range(20)], "doc_id long, text string")
+    simhash.near_duplicate_texts(docs).explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -11,7 +11,7 @@ from vintager.llm.storage import stored
 def _pointed_at_least(edges: DataFrame) -> DataFrame:
     """Every neighbour of a node beside the least of the node and its neighbours."""
     least = edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    return edges.join(least, "a")
+    return edges.join(least.hint("merge"), "a")
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     Each round hangs the larger neighbours of every node on its least neighbour, then
     does the same with the smaller ones. All work is grouped minima and equi-joins, so
     a node with very many links costs one row per task before the shuffle and a join
-    that adaptive execution can split.
+    that adaptive execution can split. The joins are merge joins, since broadcasts of links,
+    two in each round, would fill the driver before it lets go of them.
     """
     a, b = links.columns
     edges = stored(

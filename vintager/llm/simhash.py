@@ -125,7 +125,7 @@ def near_duplicate_texts(
     prints = marked.groupBy("fingerprint").agg(F.min(key).alias("first_key"))
     if radius:
         roots = component_roots(_meeting_links(prints.select("fingerprint"), radius))
-        prints = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        prints = prints.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
             "fingerprint", "first_key", F.coalesce("root", "fingerprint").alias("root")
         )
     else:
@@ -133,9 +133,10 @@ def near_duplicate_texts(
     prints = stored(prints, "prints")
     if distance % 2:
         joined = component_roots(_half_links(prints, radius, distance)).withColumnRenamed("root", "top")
-        prints = prints.join(joined, F.col("root") == F.col("node"), "left").select(
+        prints = prints.join(joined.hint("merge"), F.col("root") == F.col("node"), "left").select(
             "fingerprint", "first_key", F.coalesce("top", "root").alias("root")
         )
     groups = prints.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    named = prints.join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    # All of these tables grow with the documents, so none of them goes through the driver.
+    named = prints.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")
