@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vintager.operators.merge import CELL_ORDER, FILE_ORDER, latest_by_key
 from vintager.operators.reshape import unpivot
-from vintager.operators.series import changed_figures, outer_figures
+from vintager.operators.series import changed_figures, figure_versions, outer_figures
 from vintager.plans import ivi, revisions
 
 SCHEMA = (
@@ -56,3 +56,16 @@ def test_releases_that_repeat_a_series_add_no_figures(spark):
     series = spark.createDataFrame(rows, SCHEMA)
     assert outer_figures(series, ivi.SERIES).count() == 100  # of the first and the last release
     assert changed_figures(series, ivi.SERIES).count() == 50
+
+
+def test_versions_of_series_are_those_of_their_single_figures(spark, capsys):
+    series = _series(spark, 20)
+    every, versions = unpivot(series, "figures"), figure_versions(series, ivi.SERIES)
+    history = revisions.ivi_vintages_from(every)
+    assert _rows(versions.select(*history.columns)) == _rows(history)
+    assert figure_versions(series.limit(0), ivi.SERIES).count() == 0
+    capsys.readouterr()
+    versions.explain()
+    plan = capsys.readouterr().out
+    # Rows of series are sorted, once; their single figures are not.
+    assert plan.count("Sort [") == 1 and "Window" not in plan and plan.index("Generate") < plan.index("Sort [")

@@ -9,14 +9,23 @@ further shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintager.operators.merge import FILE_ORDER
 
+# Executors receive this module's code with the functions that use it, so the package
+# need not be installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIGURE = ["col_idx", "period", "value"]
+VERSION = {"period": "string", "version_no": "int", "value": "double", "valid_from": "long", "valid_to": "long"}
+VERSIONS_PER_ROW = 20_000
 # Order in which the rows of a series revise each other.
 ROW_ORDER = [*FILE_ORDER, "sheet_idx", "row_idx"]
 
@@ -71,3 +80,62 @@ def changed_figures(series: DataFrame, key: list[str]) -> DataFrame:
         return ~(same_period & F.get("_before.value", i).eqNullSafe(f["value"]))
 
     return _unpivot_kept(rows, changed, ["_before", "_once"])
+
+
+def _versions(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.RecordBatch]:
+    """Runs of equal figures of each series, whose rows come together and in order.
+
+    Only the current figures of one series are held. ``valid_from`` and ``valid_to`` are microseconds.
+    """
+    types = pa.struct([("period", pa.string()), ("version_no", pa.int32()), ("value", pa.float64()), ("valid_from", pa.int64()), ("valid_to", pa.int64())])
+    series, file, published, current, ended = None, None, {}, {}, []
+
+    def take_over() -> None:
+        """Let the figures that the last file published revise the current ones."""
+        for period, value in published.items():
+            if (before := current.get(period)) is None:
+                current[period] = (1, value, file[0])
+            elif before[1] != value:
+                ended.append((period, *before, file[0]))
+                current[period] = (before[0] + 1, value, file[0])
+        published.clear()
+
+    def flushed() -> pa.RecordBatch:
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*ended, strict=True), types, strict=True)]
+        versions = pa.ListArray.from_arrays(pa.array([0, len(ended)], pa.int32()), pa.StructArray.from_arrays(columns, fields=list(types)))
+        ended.clear()
+        return pa.RecordBatch.from_arrays([*(pa.array([k], pa.string()) for k in series), versions], [*key, "versions"])
+
+    for batch in batches:
+        names = zip(*(batch[k].to_pylist() for k in key), strict=True)
+        files = zip(batch["at"].to_pylist(), batch["fetch_id"].to_pylist(), strict=True)
+        for own, of, periods, values in zip(names, files, batch["period"], batch["value"], strict=True):
+            if own != series or of != file:
+                take_over()
+                if own != series:
+                    ended += [(period, *last, None) for period, last in current.items()]
+                    current.clear()
+                if ended and (own != series or len(ended) >= VERSIONS_PER_ROW):
+                    yield flushed()
+                series, file = own, of
+            published.update(zip(periods.as_py(), values.as_py(), strict=True))
+    take_over()
+    ended += [(period, *last, None) for period, last in current.items()]
+    if ended:
+        yield flushed()
+
+
+def figure_versions(series: DataFrame, key: list[str]) -> DataFrame:
+    """Every figure that ``series`` ever gave for a key and period, numbered, with the time span in which it was current.
+
+    Rows are sorted whole and their figures followed from file to file, so the many single
+    figures are neither shuffled nor sorted. ``key`` has texts only.
+    """
+    rows = series.select(
+        *key, *ROW_ORDER, F.unix_micros("downloaded_at").alias("at"), *[F.col("figures")[part].alias(part) for part in FIGURE[1:]]
+    )
+    rows = rows.repartition(*key).sortWithinPartitions(*key, *ROW_ORDER).select(*key, "at", "fetch_id", "period", "value")
+    fields = ", ".join(f"{name}: {kind}" for name, kind in VERSION.items())
+    schema = ", ".join([*(f"{k} string" for k in key), f"versions array<struct<{fields}>>"])
+    found = rows.mapInArrow(lambda batches: _versions(batches, key), schema).select(*key, F.inline("versions"))
+    return found.withColumns({c: F.timestamp_micros(c) for c in ("valid_from", "valid_to")})

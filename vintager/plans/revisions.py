@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintager.operators.merge import CELL_ORDER, FILE_ORDER
-from vintager.operators.series import changed_figures
+from vintager.operators.series import changed_figures, figure_versions
 from vintager.plans import ivi
 from vintager.sources import store
 
@@ -16,6 +16,12 @@ def published_figures_from(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*ivi.KEY, *FILE_ORDER).agg(F.max_by("value", F.struct(*CELL_ORDER)).alias("value"))
 
 
+def _summed_up(months: DataFrame) -> DataFrame:
+    return months.groupBy(*ivi.SERIES).agg(
+        F.count(F.lit(1)).alias("n_periods"), F.count_if("revised").alias("n_revised"), F.max("revision").alias("max_revision")
+    )
+
+
 def ivi_revisions_from(facts: DataFrame) -> DataFrame:
     """Per series, how many months have a figure, how many were revised, and the largest revision.
 
@@ -28,9 +34,7 @@ def ivi_revisions_from(facts: DataFrame) -> DataFrame:
         (F.min("value") != F.max("value")).alias("revised"),
         F.abs(F.max_by("value", order) - F.min_by("value", order)).alias("revision"),
     )
-    return months.groupBy(*ivi.SERIES).agg(
-        F.count(F.lit(1)).alias("n_periods"), F.count_if("revised").alias("n_revised"), F.max("revision").alias("max_revision")
-    )
+    return _summed_up(months)
 
 
 def ivi_vintages_from(facts: DataFrame) -> DataFrame:
@@ -46,16 +50,16 @@ def ivi_vintages_from(facts: DataFrame) -> DataFrame:
     )
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
-    """Figures that differ from those of the release before: revisions need no others."""
-    return changed_figures(ivi.ivi_series(store.sheet_rows(spark, root), store.file_ledger(spark, root)), ivi.SERIES)
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    return figure_versions(ivi.ivi_series(store.sheet_rows(spark, root), store.file_ledger(spark, root)), ivi.SERIES)
 
 
 def ivi_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How far published vacancy figures were revised by later releases, per series."""
-    return ivi_revisions_from(_facts(spark, root))
+    series = ivi.ivi_series(store.sheet_rows(spark, root), store.file_ledger(spark, root))
+    return ivi_revisions_from(changed_figures(series, ivi.SERIES))
 
 
 def ivi_vintages(spark: SparkSession, root: str) -> DataFrame:
     """The vacancy index as it was known at any time."""
-    return ivi_vintages_from(_facts(spark, root))
+    return _versions(spark, root).select(*ivi.KEY, "version_no", "value", "valid_from", "valid_to")
