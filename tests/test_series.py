@@ -63,6 +63,7 @@ def test_versions_of_series_are_those_of_their_single_figures(spark, capsys):
     every, versions = unpivot(series, "figures"), figure_versions(series, ivi.SERIES)
     history = revisions.ivi_vintages_from(every)
     assert _rows(versions.select(*history.columns)) == _rows(history)
+    assert _rows(revisions.revisions_of(versions)) == _rows(revisions.ivi_revisions_from(every))
     assert figure_versions(series.limit(0), ivi.SERIES).count() == 0
     capsys.readouterr()
     versions.explain()

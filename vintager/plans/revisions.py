@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintager.operators.merge import CELL_ORDER, FILE_ORDER
-from vintager.operators.series import changed_figures, figure_versions
+from vintager.operators.series import figure_versions
 from vintager.plans import ivi
 from vintager.sources import store
 
@@ -50,14 +50,26 @@ def ivi_vintages_from(facts: DataFrame) -> DataFrame:
     )
 
 
+def revisions_of(versions: DataFrame) -> DataFrame:
+    """Per series, how many months have a figure, how many were revised, and the largest revision.
+
+    ``versions`` has every figure that was ever current, so its months are summed up where they are
+    before anything is shuffled.
+    """
+    months = versions.filter("value is not null").groupBy(*ivi.KEY).agg(
+        (F.min("value") != F.max("value")).alias("revised"),
+        F.abs(F.max_by("value", "version_no") - F.min_by("value", "version_no")).alias("revision"),
+    )
+    return _summed_up(months)
+
+
 def _versions(spark: SparkSession, root: str) -> DataFrame:
     return figure_versions(ivi.ivi_series(store.sheet_rows(spark, root), store.file_ledger(spark, root)), ivi.SERIES)
 
 
 def ivi_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How far published vacancy figures were revised by later releases, per series."""
-    series = ivi.ivi_series(store.sheet_rows(spark, root), store.file_ledger(spark, root))
-    return ivi_revisions_from(changed_figures(series, ivi.SERIES))
+    return revisions_of(_versions(spark, root))
 
 
 def ivi_vintages(spark: SparkSession, root: str) -> DataFrame:
