@@ -25,6 +25,7 @@ from vintager.functions.lookups import (
 )
 from vintager.functions.periods import period_end_date, period_to_month, period_to_quarter
 from vintager.operators.merge import insert_if_absent
+from vintager.operators.series import ROW_ORDER
 from vintager.plans import ivi, lft, projections, rlmi, salm, tnv
 from vintager.sources import store
 
@@ -82,8 +83,8 @@ def geography_dimension_from(spark: SparkSession, rows: DataFrame, ledger: DataF
         [(code, "state", abbr, abbr, "") for code, abbr in STATE_SEED],
         "geo_code string, geo_type string, geo_name string, state string, parent_geo_code string",
     )
-    facts = salm.salm_latest_from(rows, ledger, keep_order=True)
-    areas = facts.groupBy("geo_code", "geo_type").agg(F.max_by("geo_name", "_revision").alias("geo_name")).select(
+    # The last row that has figures names an area, whatever they are: no current table is needed for that.
+    areas = salm.salm_series(rows, ledger).groupBy("geo_code", "geo_type").agg(F.max_by("geo_name", F.struct(*ROW_ORDER)).alias("geo_name")).select(
         "geo_code", "geo_type", "geo_name", F.lit("").alias("state"), F.lit("").alias("parent_geo_code")
     )
     return insert_if_absent(seeds, areas, ["geo_code", "geo_type"])
