@@ -35,6 +35,11 @@ def tables(spark):
     return rows, ledger
 
 
+def test_observations_come_from_their_sheets_alone(tables):
+    (row,) = warehouse.conform_ivi_from(*tables).collect()
+    assert (row.geo_code, row.period, float(row.value)) == ("NSW", "2024-03", 5.0)
+
+
 def test_areas_are_named_without_a_current_table(spark, tables, capsys):
     warehouse.geography_dimension_from(spark, *tables).explain()
     assert "lag(" not in capsys.readouterr().out

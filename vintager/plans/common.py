@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintager.operators.classify import landed
@@ -21,6 +21,14 @@ def rows_of(rows: DataFrame, ledger: DataFrame, datasets: list[str]) -> DataFram
     return rows.join(dataset_files(ledger, datasets).select("path"), "path", "left_semi")
 
 
+def rows_of_sheets(rows: DataFrame, wanted: Column) -> DataFrame:
+    """Rows of the sheets whose ``sheet_name`` meets ``wanted``; a row without one goes with its header row, so it stays.
+
+    The filter reaches the scan: the cells of other sheets are not shuffled.
+    """
+    return rows.filter(F.col("sheet_name").isNull() | wanted)
+
+
 def headed_sheets(rows: DataFrame, files: DataFrame, header_row: int) -> DataFrame:
     """Sheets of ``files`` with the cells of their header row as ``header_cells``."""
     return header_cells(rows, header_row).join(files, "path")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vintager.functions import classify as C
 from vintager.functions.lookups import (
     AREA_LOOKUP,
     FACT_TABLES,
@@ -27,6 +28,7 @@ from vintager.functions.periods import period_end_date, period_to_month, period_
 from vintager.operators.merge import insert_if_absent
 from vintager.operators.series import ROW_ORDER
 from vintager.plans import ivi, lft, projections, rlmi, salm, tnv
+from vintager.plans.common import rows_of_sheets
 from vintager.sources import store
 
 SOURCE_DATASET = "jsa_labour"
@@ -180,6 +182,9 @@ def _one_per_key(obs: DataFrame) -> DataFrame:
 
 
 def conform_salm_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    # Sheets of other series revise none of these, so their cells are left out before any shuffle.
+    rows = rows_of_sheets(rows, C.salm_geo_type(F.col("sheet_name")) == "lga")
+    ledger = ledger.filter(F.col("dataset") == "salm_smoothed")
     facts = salm.salm_latest_from(rows, ledger, keep_order=True).filter(
         F.col("smoothed") & (F.col("geo_type") == "lga") & F.col("value").isNotNull()
     )
@@ -191,6 +196,8 @@ def conform_salm_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def conform_ivi_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    # As above, sheets of other indexes are left out early.
+    rows = rows_of_sheets(rows, C.ivi_index_type(F.col("sheet_name")) == "seasonally_adjusted")
     facts = ivi.ivi_latest_from(rows, ledger, keep_order=True).filter(
         (F.col("index_type") == "seasonally_adjusted")
         & F.col("value").isNotNull()
