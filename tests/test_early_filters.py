@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from vintager.plans import warehouse
+from vintager.plans import ratios, warehouse
 
 CELLS = "array<struct<text:string,num:double,ts:timestamp_ntz>>"
 PATH = "landing/internet_vacancies_anzsco2_occupations_states.xlsx"
@@ -40,6 +40,11 @@ def test_observations_come_from_their_sheets_alone(tables):
     assert (row.geo_code, row.period, float(row.value)) == ("NSW", "2024-03", 5.0)
 
 
+def test_ratios_compare_tables_of_their_sheets_alone(tables):
+    (row,) = ratios.compared_tables(*tables)[0].collect()
+    assert (row.anzsco_code, row.geo_area, row.period, row.value) == ("1", "NSW", "Mar 2024", 5.0)
+
+
 def test_areas_are_named_without_a_current_table(spark, tables, capsys):
     warehouse.geography_dimension_from(spark, *tables).explain()
     assert "lag(" not in capsys.readouterr().out

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintager.functions import classify as C
 from vintager.functions.lookups import AREA_LOOKUP, lookup
 from vintager.plans import ivi, lft
+from vintager.plans.common import rows_of_sheets
 from vintager.sources import store
 
 AREA_CODES = {area: code for area, (code, _, _) in AREA_LOOKUP.items()}
@@ -36,6 +38,18 @@ def vacancy_ratios_from(vacancies: DataFrame, trends: DataFrame) -> DataFrame:
     return advertised.join(employed, SERIES).select(*SERIES, "vacancies", "labour_force", ratio.alias("ratio"))
 
 
+def compared_tables(rows: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current vacancy-index and labour-force tables, with the series that are compared.
+
+    Files and sheets of other series revise none of these, so they are left out before any shuffle.
+    """
+    name = F.col("filename")
+    indexed = rows_of_sheets(rows, C.ivi_index_type(F.col("sheet_name")) == "seasonally_adjusted")
+    vacancies = ivi.ivi_latest_from(indexed, ledger.filter(C.ivi_file_type(name) == "anzsco2_state"))
+    trends = lft.lft_latest_from(rows, ledger.filter(C.lft_file_type(name).isin("national_occupation", "state_occupation")))
+    return vacancies, trends
+
+
 def vacancy_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Advertised vacancies against the labour force by occupation, state and quarter."""
-    return vacancy_ratios_from(ivi.ivi_latest(spark, root), lft.lft_latest(spark, root))
+    return vacancy_ratios_from(*compared_tables(store.sheet_rows(spark, root), store.file_ledger(spark, root)))
