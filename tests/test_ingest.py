@@ -125,3 +125,13 @@ def test_covered_releases_follow_the_current_tables(spark, data_dir):
            for r in ingest.close_covered_releases(spark, root).collect()}
     assert got == expect
     assert {covered for *_, covered in got.values()} == {True, False}
+
+
+def test_occupations_are_titled_by_rows_not_by_single_figures(spark, data_dir, monkeypatch):
+    root, store_dir, seen = str(data_dir / "sf0.001"), tempfile.mkdtemp(prefix="titles-store-"), []
+    titles = warehouse.occupation_titles
+    monkeypatch.setattr(warehouse, "occupation_titles", lambda facts, current=None: seen.append(facts) or titles(facts, current))
+    ingest.ingest(spark, store.sheet_rows(spark, root), store.file_ledger(spark, root), store_dir, run_id=1)
+    assert "figures" in seen[0].columns
+    stored = tables.read_latest(spark, store_dir, "occupation_dimension").drop("title_order")
+    assert sorted(stored.collect()) == sorted(warehouse.occupation_dimension(spark, root).collect())
