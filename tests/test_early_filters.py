@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from vintager.plans import ratios, warehouse
+from vintager.plans import notes, ratios, salm, warehouse
 
 CELLS = "array<struct<text:string,num:double,ts:timestamp_ntz>>"
 PATH = "landing/internet_vacancies_anzsco2_occupations_states.xlsx"
@@ -48,3 +48,23 @@ def test_ratios_compare_tables_of_their_sheets_alone(tables):
 def test_areas_are_named_without_a_current_table(spark, tables, capsys):
     warehouse.geography_dimension_from(spark, *tables).explain()
     assert "lag(" not in capsys.readouterr().out
+
+
+def test_notes_are_looked_for_in_their_sheets_alone(tables, capsys):
+    notes.dataset_notes_from(*tables).explain()
+    read = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "cells" in line]
+    assert read and all("IN (contents,notes)" in line for line in read)
+
+
+def test_blank_area_codes_continue_without_sorting_whole_rows(spark, tables, capsys):
+    # An invented sheet: the first row has no code above it, and one row is there twice.
+    path, body = "landing/salm.xlsx", [("A", None, 1.0), ("B", "10", 2.0), ("C", None, 3.0), ("C", None, 3.0), ("D", "20", 4.0)]
+    sheet = [(3, _cells("Area", "Code", "Mar 2024")), *zip([4, 5, 6, 6, 7], (_cells(*b) for b in body), strict=True)]
+    rows = [(path, path[8:], 0, "Smoothed SA2 unemployment", at, 3, cells) for at, cells in sheet]
+    ledger = spark.createDataFrame([(path, 1, "salm_smoothed", path[8:], dt.datetime(2024, 4, 1))], tables[1].schema)
+    series = salm.smoothed_series(spark.createDataFrame(rows, tables[0].schema), ledger)
+    series.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "figures" not in plan[plan.index("Window") :]
+    found = sorted((r.geo_name, r.geo_code, r.figures[0].value) for r in series.collect())
+    assert found == [("B", "10", 2.0), ("C", "10", 3.0), ("C", "10", 3.0), ("D", "20", 4.0)]

@@ -15,7 +15,7 @@ from vintager.functions import classify as C
 from vintager.functions.cells import cell_text, strip
 from vintager.operators.classify import sheets_of
 from vintager.operators.reshape import SHEET_KEY, carry_forward
-from vintager.plans.common import body_rows
+from vintager.plans.common import body_rows, rows_of_sheets
 from vintager.sources import store
 
 # Which sheet holds a dataset's notes, and how the source is described.
@@ -57,6 +57,8 @@ def notes_sheets(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def dataset_notes_from(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    # Most rows are figures on other sheets; their cells are left out before any shuffle.
+    rows = rows_of_sheets(rows, F.lower(strip(F.col("sheet_name"))).isin(*sorted({sheet for sheet, _ in NOTES_SHEETS.values()})))
     sheets = notes_sheets(rows, ledger)
     lines = body_rows(rows).join(sheets.select("path", "sheet_idx"), ["path", "sheet_idx"], "left_semi")
     lines = lines.select(
