@@ -95,6 +95,15 @@ def test_groups_are_found_through_the_graph(vectors, monkeypatch):
     assert walks == [12, 12]  # the narrow search passed its audit
 
 
+def test_unrelated_vectors_meet_in_one_small_shard_each(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(embedding_dedup, "stored", lambda df, name, store=embedding_dedup.stored: kept.setdefault(name, store(df, name)))
+    points = np.random.default_rng(6).normal(size=(3000, 32)).tolist()
+    got = near_duplicate_vectors(spark.createDataFrame([(i, v, 1, None) for i, v in enumerate(points)], SCHEMA), shard=100)
+    assert got.filter("n_links = 0 AND kept").count() == 3000 == kept["members"].count()
+    assert max(r["count"] for r in kept["members"].groupBy("label", "centre").count().collect()) < 200
+
+
 def test_empty_vectors(table):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 

@@ -1,15 +1,17 @@
 """Near-duplicate embeddings through a pruned neighbour graph, built and searched in shards.
 
-Only rows with equal labels are compared. A label with many rows is parted around a few of
-its vectors (centres); each row belongs to its nearest centre and, as a guest, to every other
-shard that may hold a partner of it: one whose border it is nearer to than linked vectors
-can be apart. So each vector meets all its partners at home. Shards that are still too
-large, such as one great group of copies, are dealt into slices, and every slice of hosts
-meets every slice of members, so a task never holds more than two slices.
-
-1. Build: each slice links its vectors to near and far others, without those that an
+Only rows with equal labels are compared. Vectors first get cells: for each of some dozens of
+tables, which of a few sets of random directions they lie closest to. Linked vectors share at
+least one cell but for one pair in a million, whatever the data, and others hardly ever do. Rows
+that cells join, directly or through others, form a neighbourhood, which holds all partners of
+its rows. Neighbourhoods are dealt whole into shards of bounded size, so the work grows with the
+rows and not with their pairs. Only one that is itself too large, such as one great group of
+copies, is dealt into slices, and every slice of hosts meets every slice of members, so a task
+never holds more than two slices.
+
+1. Cells and neighbourhoods, as above: they decide who meets, never what is linked.
+2. Build: each slice links its vectors to near and far others, without those that an
    already linked one leads to.
-2. Union: a vector's neighbour lists from all its shards become one.
 3. Search: every vector walks from the slice's medoid, and from where it stands itself,
    to its nearest vectors, then spreads over all within the wanted similarity, along the
    graph's links in both directions.
@@ -21,9 +23,11 @@ meets every slice of members, so a task never holds more than two slices.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintager.llm.components import component_roots
@@ -153,7 +157,8 @@ def linked(
             alike[(met < 0) | (met == own[part, None])] = -np.inf
             nearest[part] = alike.max(axis=1)
             for i, (places, near) in enumerate(zip(met, alike >= least - 0.01, strict=True), at):
-                found.append(verified(i, spread(hosts[i], places[near], vectors, ends, bounds, least - 0.01)))
+                reached = spread(hosts[i], places[near], vectors, ends, bounds, least - 0.01) if near.any() else places[:0]
+                found.append(verified(i, reached))
         hits = sum(nearest[i] >= best - 1e-9 for i, (best, _) in judged.items())
         if hits >= 0.9 * len(judged) and all(len(found[i]) == n for i, (_, n) in judged.items()):
             return found
@@ -177,15 +182,55 @@ def _local_roots(own: np.ndarray, found: list[np.ndarray], size: int) -> np.ndar
     return root
 
 
-def _centres(rows: DataFrame, shard: int, most: int) -> dict[object, np.ndarray]:
-    """A few vectors of each label that has more than ``shard`` rows; of the 256 largest such labels at most."""
-    sizes = rows.groupBy("label").agg(F.count("id").alias("n")).filter(F.col("n") > shard).orderBy(F.desc("n")).limit(256)
-    wanted = {r["label"]: min(most, -(-r["n"] // shard)) for r in sizes.collect()}
-    if not wanted:
-        return {}
-    drawn = rows.join(F.broadcast(sizes.select("label")), "label").withColumn("h", F.xxhash64("id"))
-    drawn = drawn.groupBy("label", F.pmod("h", F.lit(most)).alias("k")).agg(F.min_by("v", "h").alias("v")).toPandas()
-    return {label: matrix(own.sort_values("k")["v"])[: wanted[label]] for label, own in drawn.groupby("label")}
+def _directions(size: int, sets: int) -> np.ndarray:
+    """Random directions for vectors of that size, side by side in ``sets`` sets of up to 64."""
+    return np.random.default_rng(7).normal(size=(size, sets * min(size, 64))).astype(np.float32)
+
+
+def _closest(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """For each vector and set, the number of the direction, or of its opposite, that it lies closest to."""
+    along = (vectors.astype(np.float32) @ directions).reshape(len(vectors), -1, min(len(directions), 64))
+    best = np.abs(along).argmax(axis=2)
+    return 2 * best + (np.take_along_axis(along, best[:, :, None], axis=2)[:, :, 0] > 0)
+
+
+def cell_plan(size: int, rows: int, least: float, missed: float = 1e-6) -> tuple[int, int]:
+    """How many tables of cells are needed, and how many sets of directions make a cell.
+
+    Cells are so many that unrelated rows hardly share one. Tables are so many that a pair of just
+    the wanted similarity misses all of them with the probability ``missed``.
+    """
+    sets = int(np.ceil((np.log2(rows) + 8) / np.log2(2 * min(size, 64))))
+    one, other = np.random.default_rng(5).normal(size=(2, 2000, size))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (other * one).sum(axis=1)[:, None] * one
+    other = least * one + np.sqrt(1 - least**2) * other / np.linalg.norm(other, axis=1)[:, None]
+    directions = _directions(size, 16)
+    shared = (_closest(one, directions) == _closest(other, directions)).mean() ** sets
+    return int(np.ceil(np.log(missed) / np.log1p(-shared))), sets
+
+
+def neighbourhoods(vectors: DataFrame, least: float) -> DataFrame:
+    """``(node, root)`` for the rows that share a cell with others: the smallest id of their neighbourhood, if not their own."""
+    rows = vectors.groupBy("label").agg(F.count("id").alias("n"), F.max(F.size("v")).alias("size")).agg(F.max("n"), F.max("size")).first()
+    tables, sets = cell_plan(rows[1] or 2, rows[0] or 1, least)
+
+    @F.pandas_udf("array<long>")
+    def cells(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        directions = None
+        for batch in batches:
+            if len(batch):
+                points = matrix(batch)
+                width = min(points.shape[1], 64)
+                directions = _directions(points.shape[1], tables * sets) if directions is None else directions
+                found = np.concatenate([_closest(points[at : at + CHUNK], directions) for at in range(0, len(points), CHUNK)])
+                batch = pd.Series(list(found.reshape(len(points), tables, sets) @ (2 * width) ** np.arange(sets)), index=batch.index)
+            yield batch
+
+    placed = vectors.select("id", "label", F.posexplode(cells("v")).alias("table", "cell"))
+    placed = placed.select("id", F.xxhash64("label", "table", "cell").alias("cell"))
+    first = F.min("id").over(Window.partitionBy("cell"))
+    return component_roots(placed.withColumn("first", first).filter("id <> first").select("id", "first"))
 
 
 def near_duplicate_vectors(
@@ -195,7 +240,6 @@ def near_duplicate_vectors(
     label: str = "label",
     least: float = 0.98,
     shard: int = 4096,
-    centres: int = 16,
 ) -> DataFrame:
     """Links and groups of rows with equal labels whose vectors have a cosine of at least ``least``.
 
@@ -204,42 +248,36 @@ def near_duplicate_vectors(
     with a null label, and vectors that are null, zero or hold null or non-finite parts, link with
     nothing. An empty table gives no rows; other columns are ignored. Keys are whole numbers, each of one row.
     """
-    unit = F.transform("v", lambda x: x / F.sqrt(F.aggregate("v", F.lit(0.0), lambda t, y: t + y * y)))
+    def scaled(square: Column) -> Column:
+        return F.transform("v", lambda x: x / F.sqrt(square))
+
+    unit = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x, scaled)
     vectors = usable_vectors(
         rows.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("v"))
         .filter("label is not null"), "v",
     ).withColumn("v", unit)
     vectors = stored(vectors, "unit_vectors")
-    shared = rows.sparkSession.sparkContext.broadcast(_centres(vectors, shard, centres))
-    apart = float(np.sqrt(2 - 2 * least))
-
-    @F.pandas_udf("array<int>")
-    def shards(labels: pd.Series, points: pd.Series) -> pd.Series:
-        """Centres of a row's shards, its own first."""
-        out = pd.Series([[0]] * len(labels), index=labels.index)
-        for name, own in labels.groupby(labels):
-            if (middle := shared.value.get(name)) is not None:
-                gaps = np.sqrt(np.maximum(2 - 2 * matrix(points[own.index]) @ middle.T, 0))
-                home = gaps.argmin(axis=1)
-                # How far the border between the home and each other centre is away.
-                width = np.sqrt(np.maximum(2 - 2 * middle @ middle.T, 1e-12))[home]
-                border = (gaps**2 - gaps.min(axis=1, keepdims=True) ** 2) / (2 * width)
-                for i, h, b in zip(own.index, home, border, strict=True):
-                    out[i] = [int(h), *(int(c) for c in np.flatnonzero(b <= apart) if c != h)]
-        return out
-
-    placed = vectors.select("id", "label", "v", F.posexplode(shards("label", "v")).alias("guest", "centre"))
-    sizes = placed.groupBy(*SHARD).agg(F.ceil(F.count("id") / (2 * shard)).cast("int").alias("slices"))
-    members = stored(
-        placed.join(sizes, SHARD).withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")), "members"
+    roots = neighbourhoods(vectors, least)
+    # Neighbourhoods and labels of more rows than a shard holds are few.
+    large = roots.groupBy("root").agg(F.count("node").alias("others")).filter(F.col("others") >= shard)
+    labels = vectors.groupBy("label").agg(F.ceil(F.count("id") / shard).alias("shards")).filter("shards > 1")
+    placed = (
+        vectors.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
+        .join(F.broadcast(large), "root", "left").join(F.broadcast(labels), "label", "left")
     )
+    place = F.xxhash64("root")
+    dealt = F.when(F.col("others").isNotNull(), place).otherwise(F.pmod(place, F.coalesce("shards", F.lit(1))))
+    placed = stored(placed.select("id", "label", "v", dealt.alias("centre")), "placed")
+    sizes = placed.groupBy(*SHARD).agg(F.ceil(F.count("id") / (2 * shard)).cast("int").alias("slices"))
+    sliced = placed.join(sizes.filter("slices > 1").hint("broadcast"), SHARD, "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
 
     def build(own: pd.DataFrame) -> pd.DataFrame:
         ids, graph = own["id"].to_numpy(), robust_graph(matrix(own["v"]))
-        return pd.DataFrame({"id": ids, "near": [ids[g[g >= 0]] for g in graph]})
+        return own.assign(near=[ids[g[g >= 0]] for g in graph])
 
-    edges = members.groupBy(*SHARD, "slice").applyInPandas(build, "id long, near array<long>")
-    lists = edges.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sliced.schema)
+    members = stored(sliced.groupBy(*SHARD, "slice").applyInPandas(build, f"{fields}, near array<long>"), "members")
 
     def search(own: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(hosts):
@@ -254,14 +292,14 @@ def near_duplicate_vectors(
         found = linked(matrix(hosts["v"]), at, matrix(own["v"]), graph, least)
         names, n = np.concatenate([own["id"], hosts["id"]]), np.zeros(len(own) + len(hosts), dtype=np.int64)
         n[len(own) :] = [len(f) for f in found]
-        # Linked members are named too: a guest's own shard may not know the others of its group.
+        # Linked members are named too: they may be hosts in another slice.
         some = np.union1d(np.concatenate(found), np.flatnonzero(n)).astype(np.int64)
         return pd.DataFrame({"id": names[some], "n": n[some], "root": names[_local_roots(at, found, len(own))[some]]})
 
     every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     by = [*SHARD, "slice", "host_slice"]
-    met = members.join(lists, "id").withColumn("host_slice", every).select(*by, "id", "v", "near")
-    hosts = members.filter("guest = 0").withColumnRenamed("slice", "host_slice").withColumn("slice", every)
+    met = members.withColumn("host_slice", every).select(*by, "id", "v", "near")
+    hosts = members.withColumnRenamed("slice", "host_slice").withColumn("slice", every)
     hosts = hosts.select(*(F.col(c).alias(c) for c in (*by, "id", "v")))  # columns of its own beside those of `met`
     links = stored(
         met.groupBy(*by).cogroup(hosts.groupBy(*by))
